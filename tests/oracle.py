@@ -24,7 +24,7 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits)
+        return float(f"{v:.{digits}g}") if v else 0.0
     if isinstance(v, decimal.Decimal):
         return round(float(v), 2)
     if hasattr(v, "isoformat"):
@@ -36,11 +36,11 @@ def rows_of(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
 
 
-def bag(rows, digits=6) -> Counter:
+def bag(rows, digits=9) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
 
 
-def assert_same(spark_df, folder: str, sql: str, digits: int = 6) -> int:
+def assert_same(spark_df, folder: str, sql: str, digits: int = 9) -> int:
     expected = duck(folder).execute(sql).fetchall()
     got = rows_of(spark_df)
     b_got, b_exp = bag(got, digits), bag(expected, digits)
