@@ -75,3 +75,24 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: str,
                          f"{path}: {_shape(existing)}; nothing appended")
     target = spark.read.parquet(path)
     return AppendResult(False, _write(new_rows(df, target, key), path, "append"))
+
+
+def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, key: str,
+                 staging: str) -> int:
+    """Upsert ``updates`` into the table at ``path`` by ``key``; returns rows kept.
+
+    A key in ``updates`` replaces its stored row, a stored key absent from
+    ``updates`` stays, and a new key is inserted; ``updates`` must hold one
+    row per key.  Parquet has no MERGE and Spark cannot overwrite a table it
+    is reading, so the merged table is first written to ``staging`` (a new
+    folder under the shared checkpoint root) and then copied over the
+    target.  Merging the same updates again gives the same table.
+    """
+    existing = table_schema(spark, path)
+    if existing is None:
+        return _write(updates, path, "overwrite")
+    if _shape(existing) != _shape(updates.schema):
+        raise ValueError(f"schema of the updates differs from the table {path}")
+    kept = spark.read.parquet(path).join(updates.select(key), key, "left_anti")
+    _write(kept.unionByName(updates), staging, "overwrite")
+    return _write(spark.read.parquet(staging), path, "overwrite")
