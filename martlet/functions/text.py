@@ -44,3 +44,9 @@ def words(col: str | Column, min_length: int = 3) -> Column:
     subject = F.col(col) if isinstance(col, str) else col
     pieces = F.split(F.lower(subject), NON_LETTER)
     return F.filter(pieces, lambda w: F.length(w) >= min_length)
+
+
+def has_text(col: str | Column) -> Column:
+    """True when the text holds a character other than white space; NULL is False."""
+    subject = F.col(col) if isinstance(col, str) else col
+    return F.coalesce(subject.rlike(r"(?U)\S"), F.lit(False))
