@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 
-def _fold(text: str | None) -> str | None:
-    if text is None:
-        return None
-    decomposed = unicodedata.normalize("NFD", text)
-    stripped = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    folded = " ".join(stripped.lower().split())
-    return folded or None
+def _fold_udf():
+    """Build the folding UDF.  Everything it needs is defined inside, so
+    Spark ships it to the Python workers by value and the workers need not
+    import this package."""
+
+    def fold_series(values: pd.Series) -> pd.Series:
+        import unicodedata
+
+        def fold(text: str) -> str | None:
+            decomposed = unicodedata.normalize("NFD", text)
+            stripped = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+            return " ".join(stripped.lower().split()) or None
 
+        return values.map(fold, na_action="ignore")
 
-@F.pandas_udf(StringType())
-def _fold_series(values: pd.Series) -> pd.Series:
-    return values.map(_fold, na_action="ignore")
+    return F.pandas_udf(fold_series, StringType())
 
 
 def normal_city(col: str | Column) -> Column:
@@ -32,7 +34,7 @@ def normal_city(col: str | Column) -> Column:
     normaliser, so this is an Arrow-batched pandas UDF: apply it to distinct
     spellings, not to every row.
     """
-    return _fold_series(F.col(col) if isinstance(col, str) else col)
+    return _fold_udf()(F.col(col) if isinstance(col, str) else col)
 
 
 # Word pieces: maximal runs of Unicode letters.

@@ -92,9 +92,9 @@ def stratified_order_sample(orders: DataFrame, customers: DataFrame, fraction: f
     and input give the same sample on any partitioning, and every state is
     sampled at the same rate.
     """
-    cur = current_orders(orders).join(
-        customers.select("customer_id", F.col("customer_state").alias("state")),
-        "customer_id", "left")
+    cur = current_orders(orders)
+    cur = cur.join(customers.select("customer_id", F.col("customer_state").alias("state")),
+                   "customer_id", "left").select(*cur.columns, "state")
     u = F.pmod(F.xxhash64(F.lit(seed), F.col("order_id")), F.lit(1 << 53)) / F.lit(float(1 << 53))
     return cur.where(u < fraction)
 

@@ -11,8 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
@@ -35,17 +34,25 @@ def _shape(schema: StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
+def stored_rows(spark: SparkSession, path: str) -> int:
+    """Rows of a committed Parquet table, counted from the file footers."""
+    return spark.read.parquet(path).count()
+
+
 def _write(df: DataFrame, path: str, mode: str) -> int:
-    obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
-    return int(obs.get["rows"])
+    """Write ``df`` and return the rows the table holds afterwards.
+
+    The count comes from the Parquet footers of the committed files, not
+    from a second evaluation of ``df``.
+    """
+    df.write.mode(mode).parquet(path)
+    return stored_rows(df.sparkSession, path)
 
 
 def refresh(df: DataFrame, path: str) -> int:
     """Replace the table at ``path`` with ``df``; returns rows written.
 
-    Rows deleted at the source disappear.  The count is observed during the
-    write, so the input is read once.
+    Rows deleted at the source disappear.  The input is evaluated once.
     """
     return _write(df, path, "overwrite")
 
@@ -74,7 +81,9 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: str,
         raise ValueError(f"schema of the load {_shape(df.schema)} differs from the table "
                          f"{path}: {_shape(existing)}; nothing appended")
     target = spark.read.parquet(path)
-    return AppendResult(False, _write(new_rows(df, target, key), path, "append"))
+    before = stored_rows(spark, path)
+    # Single writer: the growth of the table is what this load appended.
+    return AppendResult(False, _write(new_rows(df, target, key), path, "append") - before)
 
 
 def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, key: str,

@@ -249,19 +249,15 @@ def city_name_normalization_from(spark: SparkSession, folder: str) -> DataFrame:
 def dedup_exports(spark: SparkSession, folder: str, out_folder: str) -> DataFrame:
     """Write each export with exact repeated rows removed; report rows in and out.
 
-    One job per table: the input count and the output count are observed
-    while the distinct rows are written, so each source is read once.
+    One job per table writes the distinct rows; the counts come from the
+    Parquet footers of the source and of the written copy.
     """
-    from pyspark.sql import Observation
-
     report = []
     for name in EXPORT_TABLES:
-        seen, kept = Observation(f"in_{name}"), Observation(f"out_{name}")
         src = read_export(spark, folder, name)
-        (src.observe(seen, F.count(F.lit(1)).alias("n")).distinct()
-         .observe(kept, F.count(F.lit(1)).alias("n"))
-         .write.mode("overwrite").parquet(f"{out_folder.rstrip('/')}/{name}"))
-        rows_in, rows_out = int(seen.get["n"]), int(kept.get["n"])
+        target = f"{out_folder.rstrip('/')}/{name}"
+        src.distinct().write.mode("overwrite").parquet(target)
+        rows_in, rows_out = src.count(), spark.read.parquet(target).count()
         report.append((name, rows_in, rows_out, rows_in - rows_out))
     return spark.createDataFrame(
         report, "table_name string, rows_in bigint, rows_out bigint, removed bigint")

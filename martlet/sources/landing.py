@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -122,17 +122,17 @@ def write_table(df: DataFrame, target: str, format: str = "parquet", mode: str =
                 table: bool = False, **options: str) -> int:
     """Write ``df`` to a path (or a catalog table when ``table``); returns rows.
 
-    ``overwrite`` replaces the rows and the schema.  The row count is
-    observed during the write, so the input is scanned once.
+    ``overwrite`` replaces the rows and the schema.  The input is evaluated
+    once; the count is read back from the written table (from the file
+    footers for Parquet).
     """
-    obs = Observation()
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(format) \
-        .mode(mode).options(**options)
+    writer = df.write.format(format).mode(mode).options(**options)
+    spark = df.sparkSession
     if table:
         writer.saveAsTable(target)
-    else:
-        writer.save(target)
-    return int(obs.get["rows"])
+        return spark.table(target).count()
+    writer.save(target)
+    return spark.read.format(format).options(**options).load(target).count()
 
 
 def land_snapshot(spark: SparkSession, manifest: DataFrame, lake_root: str) -> DataFrame:
