@@ -59,4 +59,4 @@ def new_rows(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     Spark plans ``NOT IN`` as a null-aware join that broadcasts the whole
     target.  Surrogate keys are never NULL, so both forms agree.
     """
-    return source.join(target.select(key).distinct(), key, "left_anti")
+    return source.join(target.select(key), key, "left_anti")

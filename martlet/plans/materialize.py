@@ -12,10 +12,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
-from martlet.operators.joins import new_rows
 
 
 def table_schema(spark: SparkSession, path: str) -> StructType | None:
@@ -63,27 +63,65 @@ class AppendResult:
     rows_added: int
 
 
+# Partition column of incremental tables: the month of a timestamp that is
+# part of the surrogate key.  Two rows with one key share that timestamp, so
+# a load only has to compare keys within the months it brings.
+PARTITION_COLUMN = "part_month"
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """A stored model table with its storage-only partition column removed."""
+    df = spark.read.parquet(path)
+    return df.drop(PARTITION_COLUMN) if PARTITION_COLUMN in df.columns else df
+
+
 def append_new(spark: SparkSession, df: DataFrame, path: str, key: str,
-               full_refresh: bool = False) -> AppendResult:
+               full_refresh: bool = False, month_of: str | None = None) -> AppendResult:
     """Incremental load: add the rows whose ``key`` the table lacks.
 
     The first load (or a full refresh) writes every row.  Later loads keep
     every version already stored -- changed rows gain a second version,
     rows deleted at the source stay -- and append each new row, repeats
     within the batch included.  A load whose column names or types differ
-    from the table's is rejected before anything is written.  Only the
-    target's key column is read.
+    from the table's is rejected before anything is written.
+
+    Only the target's key column is read.  With ``month_of`` (a timestamp
+    column hashed into the key) the table is partitioned by that month, and
+    a load reads the keys of just the months it brings: the distinct months
+    of the batch (a short list) become a partition filter on the target, so
+    the anti-join scans recent partitions instead of the whole history.
     """
+    if month_of:
+        df = df.withColumn(PARTITION_COLUMN, F.trunc(F.col(month_of), "month"))
     existing = table_schema(spark, path)
     if existing is None or full_refresh:
-        return AppendResult(True, _write(df, path, "overwrite"))
-    if _shape(existing) != _shape(df.schema):
-        raise ValueError(f"schema of the load {_shape(df.schema)} differs from the table "
-                         f"{path}: {_shape(existing)}; nothing appended")
+        writer = df.write.mode("overwrite")
+        if month_of:
+            writer = writer.partitionBy(PARTITION_COLUMN)
+        writer.parquet(path)
+        return AppendResult(True, stored_rows(spark, path))
+    data = [f for f in existing.fields if f.name != PARTITION_COLUMN]
+    load = [f for f in df.schema.fields if f.name != PARTITION_COLUMN]
+    if _shape(StructType(data)) != _shape(StructType(load)):
+        raise ValueError(f"schema of the load {_shape(StructType(load))} differs from the "
+                         f"table {path}: {_shape(StructType(data))}; nothing appended")
     target = spark.read.parquet(path)
+    on = [key]
+    if month_of and PARTITION_COLUMN in target.columns:
+        months = [r[0] for r in df.select(PARTITION_COLUMN).distinct().collect()]
+        keep = F.col(PARTITION_COLUMN).isin([m for m in months if m is not None])
+        if any(m is None for m in months):
+            keep = keep | F.col(PARTITION_COLUMN).isNull()
+        target = target.where(keep)
+        on = [PARTITION_COLUMN, key]
+    fresh = df.join(target.select(*on), on, "left_anti")
     before = stored_rows(spark, path)
+    writer = fresh.write.mode("append")
+    if month_of and PARTITION_COLUMN in target.columns:
+        writer = writer.partitionBy(PARTITION_COLUMN)
+    writer.parquet(path)
     # Single writer: the growth of the table is what this load appended.
-    return AppendResult(False, _write(new_rows(df, target, key), path, "append") - before)
+    return AppendResult(False, stored_rows(spark, path) - before)
 
 
 def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, key: str,

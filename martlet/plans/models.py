@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from martlet.functions.columns import override, project, require
 from martlet.functions.keys import surrogate_key
 from martlet.operators.joins import enrich, lookup
-from martlet.plans.materialize import append_new, refresh
+from martlet.plans.materialize import append_new, read_table, refresh
 from martlet.session import work_folder
 from martlet.sources.exports import read_export
 
@@ -146,6 +146,14 @@ MODELS: dict[str, tuple[str, bool]] = {
     "fact_order_reviews": ("order_review_sk", False),
 }
 
+# Incremental model -> the key timestamp whose month partitions its table.
+# Payments carry no timestamp, so their table is not partitioned.
+PARTITION_MONTH_OF: dict[str, str] = {
+    "dim_orders": "order_purchase_timestamp",
+    "fact_order_items": "shipping_limit_date",
+    "fact_order_reviews": "review_creation_date",
+}
+
 
 def build_models(exports: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """All eight models from the eight exports, lazily."""
@@ -167,13 +175,18 @@ def materialize_model(spark: SparkSession, name: str, df: DataFrame, warehouse:
     path = f"{warehouse.rstrip('/')}/{name}"
     if rebuilt:
         return refresh(df, path)
-    return append_new(spark, df, path, key).rows_added
+    return append_new(spark, df, path, key, month_of=PARTITION_MONTH_OF.get(name)).rows_added
+
+
+def read_model(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
+    """A stored model with its output columns only."""
+    return read_table(spark, f"{warehouse.rstrip('/')}/{name}")
 
 
 def _first_load(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     warehouse = work_folder(spark, "warehouse")
     materialize_model(spark, name, df, warehouse)
-    return spark.read.parquet(f"{warehouse}/{name}")
+    return read_model(spark, warehouse, name)
 
 
 def dim_customers_from(spark: SparkSession, folder: str) -> DataFrame:

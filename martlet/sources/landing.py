@@ -10,6 +10,7 @@ file names and sizes; no row reaches the driver.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,12 +68,17 @@ def source_manifest(spark: SparkSession, root: str, recursive: bool = False) ->
         exports = manifest.select("table_name", "path")
     else:
         exports = manifest.select("table_name", F.col("_export").alias("path"))
-    clashes = (exports.distinct().groupBy("table_name").agg(F.count(F.lit(1)).alias("n"))
-               .where("n > 1").limit(5).collect())
-    if clashes:
-        raise ValueError(f"several exports map to one table: {[r.table_name for r in clashes]}")
-    if manifest.limit(1).count() == 0:
+    # One job answers both questions: is there any export, and does any
+    # table name come from two exports?
+    per_table = exports.groupBy("table_name").agg(F.count_distinct("path").alias("n"))
+    summary = per_table.agg(
+        F.count(F.lit(1)).alias("tables"),
+        F.slice(F.sort_array(F.collect_list(F.when(F.col("n") > 1, F.col("table_name")))), 1, 5)
+        .alias("clashes")).first()
+    if summary.tables == 0:
         raise FileNotFoundError(f"no CSV export under {root}")
+    if summary.clashes:
+        raise ValueError(f"several exports map to one table: {summary.clashes}")
     return manifest.drop("_export")
 
 
@@ -135,7 +141,8 @@ def write_table(df: DataFrame, target: str, format: str = "parquet", mode: str =
     return spark.read.format(format).options(**options).load(target).count()
 
 
-def land_snapshot(spark: SparkSession, manifest: DataFrame, lake_root: str) -> DataFrame:
+def land_snapshot(spark: SparkSession, manifest: DataFrame, lake_root: str,
+                  parallelism: int = 4) -> DataFrame:
     """Copy each export, all fields as text, to ``<lake_root>/<TABLE>``.
 
     The copy replaces the previous one (never appends), so a later load can
@@ -143,11 +150,15 @@ def land_snapshot(spark: SparkSession, manifest: DataFrame, lake_root: str) -> D
     resolved, line breaks, tabs and surrounding spaces kept; empty is NULL.
     Returns ``(table_name, rows, columns)``.
     """
-    report = []
-    for name, paths in export_locations(manifest).items():
+    def copy(item: tuple[str, list[str]]) -> tuple[str, int, int]:
+        name, paths = item
         text = read_text_csv(spark, paths)
-        rows = write_table(text, f"{lake_root.rstrip('/')}/{name}")
-        report.append((name, rows, len(text.columns)))
+        return name, write_table(text, f"{lake_root.rstrip('/')}/{name}"), len(text.columns)
+
+    # Tables are independent: submit their copy jobs side by side so small
+    # exports do not leave the cluster idle.
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        report = list(pool.map(copy, export_locations(manifest).items()))
     return spark.createDataFrame(report, "table_name string, rows bigint, columns int")
 
 
