@@ -38,3 +38,15 @@ def key_text(*cols: str | Column) -> Column:
 def surrogate_key(*cols: str | Column) -> Column:
     """Deterministic, never-NULL MD5 key of an ordered list of columns."""
     return F.md5(key_text(*cols))
+
+
+def row_fingerprint(*cols: str | Column) -> Column:
+    """SHA-256 of a whole row's values, NULL-safe and unambiguous.
+
+    The values are written as a JSON object (NULLs kept, text escaped), so
+    rows that differ in any value -- including where one value ends and the
+    next begins -- get different fingerprints.  Used to de-duplicate or
+    track rows without moving their wide columns through a shuffle.
+    """
+    packed = F.struct(*[_as_column(c) for c in cols])
+    return F.sha2(F.to_json(packed, {"ignoreNullFields": "false"}), 256)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martlet.functions.keys import row_fingerprint
+
 ORDER_TIMESTAMPS = (
     "order_purchase_timestamp",
     "order_approved_at",
@@ -17,9 +19,18 @@ ORDER_TIMESTAMPS = (
 ORDER_COLUMNS = ("order_id", "customer_id", "order_status") + ORDER_TIMESTAMPS
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact repeated rows kept once (NULL equals NULL, text by its characters)."""
-    return df.distinct()
+def distinct_rows(df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+    """Exact repeated rows kept once (NULL equals NULL, text by its characters).
+
+    With ``keep``, only those columns are returned, one row per distinct
+    *whole* row: rows are identified by a fingerprint of all columns, so wide
+    columns the caller does not need (long review texts) are hashed in place
+    instead of being shuffled.
+    """
+    if keep is None:
+        return df.distinct()
+    return (df.select(*keep, row_fingerprint(*df.columns).alias("_row"))
+            .dropDuplicates(["_row"]).drop("_row"))
 
 
 def _filled(cols: Sequence[str]) -> Column:

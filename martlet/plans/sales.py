@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martlet.operators.versions import current_orders
+from martlet.operators.versions import current_orders, distinct_rows
 from martlet.plans.orders import (CURRENT_ORDERS_CTE, days_between, is_late, month_of,
                                   person_orders, seconds_between)
 from martlet.sources.exports import read_export
@@ -63,7 +63,7 @@ def seller_scorecard(items: DataFrame, orders: DataFrame, reviews: DataFrame) ->
         F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("lines"),
         _money_sum("price").alias("gmv"))
     pairs = lines.select("seller_id", "order_id").distinct()
-    scores = (pairs.join(reviews.distinct().select("order_id", "review_score"), "order_id")
+    scores = (pairs.join(distinct_rows(reviews, ["order_id", "review_score"]), "order_id")
               .groupBy("seller_id").agg(F.avg("review_score").alias("avg_review_score")))
     cur = current_orders(orders).select("order_id", "order_delivered_customer_date",
                                         "order_estimated_delivery_date")
@@ -132,7 +132,9 @@ def review_response_time(reviews: DataFrame) -> DataFrame:
     """Hours from survey to answer per score, answers before the survey included."""
     hours = seconds_between("review_creation_date", "review_answer_timestamp") \
         .cast("double") / F.lit(3600.0)
-    return (reviews.distinct().groupBy("review_score")
+    kept = distinct_rows(reviews, ["review_score", "review_creation_date",
+                                   "review_answer_timestamp"])
+    return (kept.groupBy("review_score")
             .agg(F.count(F.lit(1)).alias("reviews"), F.avg(hours).alias("avg_hours"),
                  F.max(hours).alias("max_hours"),
                  F.count_if(F.col("review_answer_timestamp") < F.col("review_creation_date"))
@@ -196,7 +198,7 @@ def late_delivery_review_impact(reviews: DataFrame, orders: DataFrame) -> DataFr
     """Review scores of orders delivered on time, late, or not delivered."""
     cur = current_orders(orders).select("order_id", "order_delivered_customer_date",
                                         "order_estimated_delivery_date")
-    rows = reviews.distinct().join(cur, "order_id", "inner")
+    rows = distinct_rows(reviews, ["order_id", "review_score"]).join(cur, "order_id", "inner")
     bucket = (F.when(F.col("order_delivered_customer_date").isNull(), "undelivered")
               .when(is_late(), "late").otherwise("on_time"))
     return (rows.groupBy(bucket.alias("bucket"))
@@ -215,7 +217,8 @@ def category_review_scores(reviews: DataFrame, items: DataFrame, products: DataF
                   .join(cats, "product_id", "left")
                   .select("order_id", F.coalesce("category", F.lit("unknown")).alias("category"))
                   .distinct())
-    rows = reviews.distinct().join(order_cats, "order_id", "inner")
+    rows = distinct_rows(reviews, ["order_id", "review_score"]).join(order_cats, "order_id",
+                                                                      "inner")
     return (rows.groupBy("category")
             .agg(F.count(F.lit(1)).alias("reviews"),
                  F.count_distinct("order_id").alias("orders"),

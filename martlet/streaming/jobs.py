@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martlet.functions.keys import surrogate_key
+from martlet.functions.keys import row_fingerprint
 from martlet.functions.text import has_text
 from martlet.operators.versions import ORDER_COLUMNS, current_orders
 from martlet.sources.exports import EXPORT_SCHEMAS
@@ -34,8 +34,8 @@ def export_stream(spark: SparkSession, folder: str, table: str,
 
 
 def row_key(df: DataFrame) -> F.Column:
-    """Content hash of a whole row: equal rows (NULL equal to NULL) share it."""
-    return surrogate_key(*df.columns)
+    """Fingerprint of a whole row: equal rows (NULL equal to NULL) share it."""
+    return row_fingerprint(*df.columns)
 
 
 @dataclass(frozen=True)
@@ -59,8 +59,7 @@ def order_ingest(spark: SparkSession, arrivals: str, paths: StreamPaths,
                  available_now: bool = True) -> list[StreamingQuery]:
     """Append arriving order rows to a table, each distinct row once.
 
-    The de-duplication state holds one 32-character content hash per
-    distinct row seen; different snapshots of an order are different rows.
+    The de-duplication state holds one fingerprint per distinct row seen; different snapshots of an order are different rows.
     """
     orders = export_stream(spark, arrivals, "shop_orders")
     fresh = orders.withColumn("_row", row_key(orders)).dropDuplicates(["_row"]).drop("_row")
