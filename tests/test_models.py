@@ -50,6 +50,7 @@ def test_decimal_key(spark):
 
 
 def test_dim_products_rules(spark):
+    # Made-up products and translations for the test.
     products = spark.createDataFrame(
         [("p1", "pc_gamer", 1, 2, 3, 4, 5, 6, 7), ("p2", "pc_gamer", 1, 2, 3, 4, 5, 6, 7),
          ("p3", None, 1, 1, 1, 1, 1, 1, 1), ("p4", "unknown_slug", 1, 1, 1, 1, 1, 1, 1),
@@ -67,6 +68,7 @@ def test_dim_products_rules(spark):
 
 
 def test_dim_customers_swaps_names(spark):
+    # Made-up address records of one person for the test.
     customers = spark.createDataFrame([("c1", "u1", 1, "a", "S"), ("c2", "u1", 1, "a", "S")],
                                       "customer_id string, customer_unique_id string, "
                                       "customer_zip_code_prefix int, customer_city string, "

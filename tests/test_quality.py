@@ -40,6 +40,7 @@ def test_check_suite_has_36_checks_and_sees_planted_faults(spark, sf_small):
 
 
 def test_checks_fail_on_planted_rows(spark):
+    # Made-up rows with planted faults for the test.
     df = spark.createDataFrame([("a", None), ("a", None), (None, 1)], "k string, v int")
     report = {(r.check, r.columns): r.failures for r in run_checks(spark, {"m": df}, [
         Check("m", "unique", ("k",)), Check("m", "not_null", ("k",)),
@@ -83,6 +84,7 @@ def test_city_normalization_brute_force(spark, request, folder):
 
 
 def test_city_fold_laws(spark):
+    # Made-up spellings of one city for the test.
     df = spark.createDataFrame([("SP", "São  Paulo "), ("SP", "sao paulo"), ("SP", "   ")],
                                "customer_state string, customer_city string")
     sellers = spark.createDataFrame([], "seller_state string, seller_city string")
