@@ -170,23 +170,34 @@ def _cast_to(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def load_raw(spark: SparkSession, manifest: DataFrame, raw_root: str,
-             schemas: Mapping[str, StructType], lake_root: str | None = None) -> DataFrame:
+             schemas: Mapping[str, StructType], lake_root: str | None = None,
+             parallelism: int = 1) -> DataFrame:
     """Load each export into its raw table ``<raw_root>/<TABLE>``, replacing it.
 
-    Files load one after another with their declared types (looked up by
-    lower-case table name); the first failure stops the load and the tables
-    already written stay.  With ``lake_root`` the text snapshot is read and
-    cast instead of parsing the CSV again.  Returns ``(table_name, rows)``.
+    Exports are read with their declared types (looked up by lower-case
+    table name).  By default files load one after another and the first
+    failure stops the load, leaving the tables already written in place;
+    ``parallelism`` above one loads that many tables side by side, and a
+    failure then stops the load once the tables in flight are done.  With
+    ``lake_root`` the text snapshot is read and cast instead of parsing the
+    CSV again.  Returns ``(table_name, rows)``.
     """
-    report = []
-    for name, paths in export_locations(manifest).items():
+    def load(item: tuple[str, list[str]]) -> tuple[str, int]:
+        name, paths = item
         schema = schemas.get(name.lower())
         if lake_root is not None:
             text = spark.read.parquet(f"{lake_root.rstrip('/')}/{name}")
             df = _cast_to(text, schema) if schema is not None else text
         else:
             df = read_csv(spark, paths, schema)
-        report.append((name, write_table(df, f"{raw_root.rstrip('/')}/{name}")))
+        return name, write_table(df, f"{raw_root.rstrip('/')}/{name}")
+
+    exports = list(export_locations(manifest).items())
+    if parallelism <= 1:
+        report = [load(item) for item in exports]
+    else:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            report = list(pool.map(load, exports))
     return spark.createDataFrame(report, "table_name string, rows bigint")
 
 

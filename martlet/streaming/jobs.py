@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martlet.functions.keys import row_fingerprint
 from martlet.functions.text import has_text
-from martlet.operators.versions import ORDER_COLUMNS, current_orders
+from martlet.operators.versions import ORDER_COLUMNS
 from martlet.sources.exports import EXPORT_SCHEMAS
 from martlet.streaming.changelog import append_rows, current_result, update_changelog
 
@@ -86,16 +86,17 @@ def low_score_alerts(spark: SparkSession, arrivals: str, paths: StreamPaths,
     return [append_rows(alerts, paths.output, paths.checkpoint, available_now)]
 
 
-def items_enriched(spark: SparkSession, arrivals: str, stored_orders: DataFrame,
+def items_enriched(spark: SparkSession, arrivals: str, current: DataFrame,
                    paths: StreamPaths, available_now: bool = True) -> list[StreamingQuery]:
     """Arriving order lines with the buyer and purchase time of their order.
 
-    A stream-static left join: the stored orders are reduced to one current
-    row per order (re-read each micro-batch), so every line is emitted once.
+    A stream-static left join against ``current``, a stored table holding one
+    current row per order (for instance the table ``merge_by_key`` keeps up
+    to date, or ``current_orders`` of the stored orders written once), so
+    every line is emitted once and no micro-batch recomputes the versions.
     """
     items = export_stream(spark, arrivals, "order_items")
-    cur = current_orders(stored_orders).select("order_id", "customer_id",
-                                                "order_purchase_timestamp")
+    cur = current.select("order_id", "customer_id", "order_purchase_timestamp")
     return [append_rows(items.join(cur, "order_id", "left"), paths.output, paths.checkpoint,
                         available_now)]
 
