@@ -13,7 +13,6 @@ record* everywhere else; join the two on ``customer_address_id``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martlet.functions.columns import override, project, require
 from martlet.functions.keys import surrogate_key

@@ -19,7 +19,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martlet.functions.keys import row_fingerprint
 from martlet.functions.text import has_text
-from martlet.operators.versions import ORDER_COLUMNS
 from martlet.sources.exports import EXPORT_SCHEMAS
 from martlet.streaming.changelog import append_rows, current_result, update_changelog
 
@@ -212,5 +211,5 @@ __all__ = [
     "export_stream", "StreamPaths", "order_ingest", "review_dedup", "low_score_alerts",
     "items_enriched", "hourly_orders", "hourly_orders_result", "payment_type_totals",
     "payment_type_totals_result", "order_version_counts", "order_version_counts_result",
-    "seller_daily_sales", "seller_daily_sales_result", "run_until_idle", "ORDER_COLUMNS",
+    "seller_daily_sales", "seller_daily_sales_result", "run_until_idle",
 ]

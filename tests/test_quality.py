@@ -1,7 +1,6 @@
 import unicodedata
 from collections import Counter
 
-import pandas as pd
 import pytest
 
 from martlet.operators.checks import Check, run_checks
