@@ -57,9 +57,10 @@ DEFAULT_CHECKS: tuple[Check, ...] = tuple(_suite())
 
 
 def check_suite(spark: SparkSession, models: dict[str, DataFrame],
-                checks=DEFAULT_CHECKS) -> DataFrame:
-    """Run the declared checks on the models: one row per check."""
-    return run_checks(spark, models, checks)
+                checks=DEFAULT_CHECKS, parallelism: int = 4) -> DataFrame:
+    """Run the declared checks on the models: one row per check, each
+    model's checks as one job, ``parallelism`` models at a time."""
+    return run_checks(spark, models, checks, parallelism)
 
 
 def check_suite_from(spark: SparkSession, folder: str) -> DataFrame:
