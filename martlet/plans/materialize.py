@@ -107,7 +107,12 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: str,
                          f"table {path}: {_shape(StructType(data))}; nothing appended")
     target = spark.read.parquet(path)
     on = [key]
-    if month_of and PARTITION_COLUMN in target.columns:
+    if month_of and PARTITION_COLUMN not in target.columns:
+        # A table stored before it was partitioned: compare keys only.
+        df, month_of = df.drop(PARTITION_COLUMN), None
+    elif not month_of and PARTITION_COLUMN in target.columns:
+        raise ValueError(f"{path} is partitioned by month; name the key timestamp (month_of)")
+    if month_of:
         months = [r[0] for r in df.select(PARTITION_COLUMN).distinct().collect()]
         keep = F.col(PARTITION_COLUMN).isin([m for m in months if m is not None])
         if any(m is None for m in months):
@@ -117,7 +122,7 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: str,
     fresh = df.join(target.select(*on), on, "left_anti")
     before = stored_rows(spark, path)
     writer = fresh.write.mode("append")
-    if month_of and PARTITION_COLUMN in target.columns:
+    if month_of:
         writer = writer.partitionBy(PARTITION_COLUMN)
     writer.parquet(path)
     # Single writer: the growth of the table is what this load appended.
