@@ -10,14 +10,26 @@ from martlet.sources.exports import read_export
 
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:
-    """Whole seconds from ``start`` to ``end`` (zone-free timestamps)."""
-    return F.timestamp_diff("SECOND", F.col(start) if isinstance(start, str) else start,
-                            F.col(end) if isinstance(end, str) else end)
+    """Seconds from ``start`` to ``end``, zone-free timestamps, as a double.
+
+    Built from calendar days and time of day, both zone-free for
+    ``timestamp_ntz``, so daylight-saving shifts of the session time zone do
+    not move the result (``timestampdiff`` would go through the session
+    zone).
+    """
+    s = F.col(start) if isinstance(start, str) else start
+    e = F.col(end) if isinstance(end, str) else end
+
+    def of_day(c: Column) -> Column:
+        return (F.hour(c) * 3600 + F.minute(c) * 60).cast("double") + \
+            F.date_part(F.lit("SECOND"), c).cast("double")
+
+    return F.datediff(F.to_date(e), F.to_date(s)).cast("double") * 86400.0 + of_day(e) - of_day(s)
 
 
 def days_between(start: str | Column, end: str | Column) -> Column:
     """Elapsed time in days as a double: seconds divided by 86400."""
-    return seconds_between(start, end).cast("double") / F.lit(86400.0)
+    return seconds_between(start, end) / F.lit(86400.0)
 
 
 def is_late(delivered: str = "order_delivered_customer_date",

@@ -182,3 +182,18 @@ def test_manifest_reads_table_folders_as_one_table(spark, tmp_path):
     assert sorted((r.table_name, r.file_name) for r in rows) == [
         ("ITEMS", "items.csv"), ("ORDERS", "part-0.csv"), ("ORDERS", "part-1.csv")]
     assert all(r.size_bytes == os.path.getsize(r.path.replace("file:", "")) for r in rows)
+
+
+def test_elapsed_times_ignore_daylight_saving(spark, sf_small):
+    from martlet.plans import sales
+    from tests.oracle import assert_same
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        assert_same(sales.review_response_time_from(spark, sf_small), sf_small,
+                    sales.REVIEW_RESPONSE_TIME_SQL)
+        assert_same(sales.delivery_performance_by_state_from(spark, sf_small), sf_small,
+                    sales.DELIVERY_PERFORMANCE_BY_STATE_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
