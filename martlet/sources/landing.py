@@ -9,6 +9,8 @@ file names and sizes; no row reaches the driver.
 
 from __future__ import annotations
 
+import os
+import re
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -43,11 +45,15 @@ def source_manifest(spark: SparkSession, root: str, recursive: bool = False) ->
     CSV file, and ``ValueError`` when two exports map to one table name.
     """
     root = root.rstrip("/")
+    if not re.match(SCHEME_AND_AUTHORITY, root) and not root.startswith("/"):
+        root = os.path.abspath(root)  # the file index qualifies relative paths
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .load(root).select("path", F.col("length").alias("size_bytes")))
-    # Path relative to the listed root, whatever scheme prefix the index adds.
-    rel = F.regexp_extract(F.col("path"), r"^.*?" + _regex_escape(_strip_scheme(root)) +
-                           r"/(.*)$", 1)
+    # Path relative to the listed root: drop scheme and authority from both
+    # (the file index qualifies paths, e.g. file:/..., s3a://bucket/...).
+    base = _strip_scheme(root).rstrip("/")
+    bare = F.regexp_replace(F.col("path"), SCHEME_AND_AUTHORITY, "")
+    rel = F.substring(bare, len(base) + 2, 1 << 30)
     parts = F.split(rel, "/")
     entry = F.element_at(parts, 1)
     depth = F.size(parts)
@@ -82,15 +88,12 @@ def source_manifest(spark: SparkSession, root: str, recursive: bool = False) ->
     return manifest.drop("_export")
 
 
-def _strip_scheme(path: str) -> str:
-    for prefix in ("file://", "file:"):
-        if path.startswith(prefix):
-            return path[len(prefix):]
-    return path.split("://", 1)[1].split("/", 1)[1] if "://" in path else path
+# A URI's scheme and authority, e.g. 'file:', 'file://', 's3a://bucket'.
+SCHEME_AND_AUTHORITY = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 
-def _regex_escape(text: str) -> str:
-    return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in text)
+def _strip_scheme(path: str) -> str:
+    return re.sub(SCHEME_AND_AUTHORITY, "", path)
 
 
 def export_locations(manifest: DataFrame) -> dict[str, list[str]]:
