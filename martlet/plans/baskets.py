@@ -43,36 +43,63 @@ def basket_product_pairs(items: DataFrame, min_orders: int = 2) -> DataFrame:
             .select("product_a", "product_b", "orders", "orders_a", "orders_b"))
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+        edges.select(F.col("b").alias("u"), F.col("a").alias("v"))).distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the node's smallest neighbour."""
+    d = _both_ways(edges)
+    low = d.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return (d.join(low, "u").where(F.col("v") > F.col("u"))
+            .select(F.col("v").alias("a"), F.col("m").alias("b")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    d = _both_ways(edges).where(F.col("v") < F.col("u"))
+    low = d.groupBy("u").agg(F.min("v").alias("m"))
+    star = d.join(low, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    own = low.select(F.col("u").alias("a"), F.col("m").alias("b"))
+    return star.unionByName(own).where(F.col("a") != F.col("b")).distinct()
+
+
 def copurchase_components(spark: SparkSession, items: DataFrame,
-                          max_iterations: int = 100) -> DataFrame:
+                          max_rounds: int = 64) -> DataFrame:
     """Connected components of products linked by a shared order.
 
-    The graph is kept bipartite (products and orders) instead of expanding
-    each basket into all its pairs.  Labels -- the smallest product_id seen
-    -- flow product -> order -> product until no label changes; every step
-    is a grouped minimum with map-side combining, so a hot product or a
-    large basket never lands whole in one task.  Labels are checkpointed
-    into the shared checkpoint folder each round to cut the lineage.
+    Each basket is first turned into a star around its smallest product (one
+    edge per basket line, never all pairs of a basket), which keeps the
+    connectivity.  Alternating large-star and small-star rounds then shrink
+    every component to a star around its smallest product_id; they need
+    O(log n) rounds rather than one per hop of the graph's diameter.  Every
+    step is a grouped minimum and a join, so a hot product never lands whole
+    in one task, and each round's edges are checkpointed into the shared
+    checkpoint folder to cut the lineage.
     """
     checkpoint_root(spark)
-    edges = baskets(items).checkpoint()
-    labels = edges.select("product_id").distinct().withColumn("label", F.col("product_id"))
-    labels = labels.checkpoint()
-    for _ in range(max_iterations):
-        order_label = (edges.join(labels, "product_id")
-                       .groupBy("order_id").agg(F.min("label").alias("olabel")))
-        fresh = (edges.join(order_label, "order_id").groupBy("product_id")
-                 .agg(F.min("olabel").alias("label"))).checkpoint()
-        changed = (fresh.join(labels.withColumnRenamed("label", "_old"), "product_id")
-                   .where(F.col("label") < F.col("_old")).limit(1).count())
-        labels = fresh
+    b = baskets(items)
+    hub = b.groupBy("order_id").agg(F.min("product_id").alias("hub"))
+    edges = (b.join(hub, "order_id").where(F.col("product_id") != F.col("hub"))
+             .select(F.col("product_id").alias("a"), F.col("hub").alias("b"))
+             .distinct().checkpoint())
+    for _ in range(max_rounds):
+        fresh = _small_star(_large_star(edges)).checkpoint()
+        changed = (fresh.join(edges, ["a", "b"], "left_anti").limit(1).count()
+                   + edges.join(fresh, ["a", "b"], "left_anti").limit(1).count())
+        edges = fresh
         if changed == 0:
             break
     else:
         raise RuntimeError("co-purchase components did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("product_id", F.col("label").alias("component"),
-                                              "size")
+    # Converged: every non-root product points at its component's root.
+    parent = edges.groupBy("a").agg(F.min("b").alias("component"))
+    products = b.select("product_id").distinct()
+    labelled = products.join(parent.withColumnRenamed("a", "product_id"), "product_id", "left") \
+        .select("product_id", F.coalesce("component", "product_id").alias("component"))
+    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labelled.join(sizes, "component").select("product_id", "component", "size")
 
 
 def basket_product_pairs_from(spark: SparkSession, folder: str) -> DataFrame:

@@ -136,3 +136,33 @@ def test_components_on_made_up_chain(spark):
     got = {r.product_id: (r.component, r.size)
            for r in b.copurchase_components(spark, items).collect()}
     assert got == {"a": ("a", 4), "b": ("a", 4), "c": ("a", 4), "d": ("a", 4), "e": ("e", 1)}
+
+
+def test_components_on_long_made_up_chain(spark):
+    # Made-up baskets: a 60-product chain, a separate triangle and a loner.
+    rows = [(f"o{i}", f"p{i:03d}") for i in range(60)] + \
+        [(f"o{i}", f"p{i + 1:03d}") for i in range(59)] + \
+        [("t1", "q1"), ("t1", "q2"), ("t2", "q2"), ("t2", "q3"), ("t3", "q3"), ("t3", "q1"),
+         ("solo", "z9")]
+    items = spark.createDataFrame(rows, "order_id string, product_id string")
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+    by_order: dict = {}
+    for o, p in rows:
+        by_order.setdefault(o, []).append(p)
+    for ps in by_order.values():
+        for p in ps[1:]:
+            ra, rb = find(ps[0]), find(p)
+            if ra != rb:
+                parent[max(ra, rb)] = min(ra, rb)
+    members: dict = {}
+    for p in {p for _, p in rows}:
+        members.setdefault(find(p), []).append(p)
+    expected = {p: (min(ms), len(ms)) for ms in members.values() for p in ms}
+    got = {r.product_id: (r.component, r.size)
+           for r in b.copurchase_components(spark, items).collect()}
+    assert got == expected
