@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 # hold commas, line breaks and doubled quotes), backslash taken literally.
 CSV_OPTIONS = {
     "header": "true",
+    "pathGlobFilter": "*.csv",
     "multiLine": "true",
     "quote": '"',
     "escape": '"',
@@ -97,10 +98,20 @@ def _strip_scheme(path: str) -> str:
 
 
 def export_locations(manifest: DataFrame) -> dict[str, list[str]]:
-    """Table name -> file paths of its export (a few names per table)."""
+    """Table name -> locations to read: a table folder as one path, else its files.
+
+    Parts of a folder named ``<table>.csv`` collapse to the folder, so the
+    driver handles one path per export, not one per part file.
+    """
+    parent = F.regexp_replace(F.col("path"), r"/[^/]*$", "")
+    parent_name = F.element_at(F.split(parent, "/"), -1)
+    in_table_folder = parent_name.endswith(".csv") & (
+        F.upper(F.regexp_replace(parent_name, r"\.csv$", "")) == F.col("table_name"))
+    where = F.when(in_table_folder, parent).otherwise(F.col("path"))
     out: dict[str, list[str]] = {}
-    for row in manifest.select("table_name", "path").orderBy("table_name", "path").collect():
-        out.setdefault(row.table_name, []).append(row.path)
+    for row in (manifest.select("table_name", where.alias("location")).distinct()
+                .orderBy("table_name", "location").collect()):
+        out.setdefault(row.table_name, []).append(row.location)
     return out
 
 
