@@ -45,17 +45,18 @@ def latest_version(df: DataFrame, key: str, preference: Sequence[Column | str],
     """One row per ``key``: the row whose ``preference`` tuple is greatest.
 
     Tuples compare field by field with NULL lowest.  ``versions`` counts the
-    distinct rows of the key; to count them, rows are hash-partitioned on the
-    key once and both the de-duplication and the pick reuse that partitioning,
-    so the job has a single shuffle.  Without the count the maximum is taken
-    map-side first.  A key's rows never meet in the driver.
+    distinct rows of the key.  Both the de-duplication and the pick aggregate
+    map-side before they shuffle, so repeated rows and hot keys are reduced
+    where they are read.  A key's rows never meet in the driver.
     """
     cols = df.columns
     pref = [F.col(p) if isinstance(p, str) else p for p in preference]
     ranked = F.struct(*[p.alias(f"_p{i}") for i, p in enumerate(pref)],
                       *[F.col(c).alias(c) for c in cols])
     if versions_col:
-        picked = (df.repartition(key).distinct().groupBy(key)
+        # De-duplicate first: copies collapse map-side before any shuffle, so
+        # a key whose rows are mostly copies of one row never floods a task.
+        picked = (df.distinct().groupBy(key)
                   .agg(F.max(ranked).alias("_pick"), F.count(F.lit(1)).alias(versions_col)))
     else:
         # Repeats cannot change a maximum: aggregate map-side, then shuffle.
