@@ -260,16 +260,74 @@ def seller_concentration_monthly(items: DataFrame, orders: DataFrame) -> DataFra
                       (F.col("_top10") / F.col("lines")).alias("top10_share"))
 
 
-def repeat_buyer_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Orders after a person's first, with days since their previous order."""
-    linked = person_orders(orders, customers).select(
-        "customer_unique_id", "order_id", "order_purchase_timestamp")
-    w = Window.partitionBy("customer_unique_id").orderBy("order_purchase_timestamp", "order_id")
-    seq = linked.withColumn("seq", F.row_number().over(w).cast("int")).withColumn(
-        "_prev", F.lag("order_purchase_timestamp").over(w))
-    return seq.where(F.col("seq") >= 2).select(
-        "customer_unique_id", "order_id", "seq",
-        days_between("_prev", "order_purchase_timestamp").alias("gap_days"))
+def repeat_buyer_orders(orders: DataFrame, customers: DataFrame,
+                        partitions: int | None = None) -> DataFrame:
+    """Orders after a person's first, with days since their previous order.
+
+    A window partitioned by person would sort all of one person's orders in
+    a single task.  Instead the rows are range-partitioned on (person, time,
+    order) -- the sampled ranges split a person with very many orders across
+    tasks -- and each task numbers its rows in order.  A person whose orders
+    continue from earlier tasks starts from the count and last purchase
+    those tasks end with: one summary row per task, so the carried state is
+    as small as the number of tasks.
+    """
+    from martlet.session import checkpoint_root
+
+    spark = orders.sparkSession
+    checkpoint_root(spark)
+    keys = ["customer_unique_id", "order_purchase_timestamp", "order_id"]
+    linked = person_orders(orders, customers).select(*keys)
+    ranged = linked.repartitionByRange(partitions, *keys) if partitions \
+        else linked.repartitionByRange(*keys)
+    # Fix the partitioning once: both passes below must see the same rows.
+    ordered = ranged.sortWithinPartitions(*keys).withColumn(
+        "_part", F.spark_partition_id()).checkpoint()
+    ends = ordered.groupBy("_part").agg(F.min(F.struct(*keys)).alias("_lo"),
+                                        F.max(F.struct(*keys)).alias("_hi"),
+                                        F.count(F.lit(1)).alias("_n"))
+    tails = (ordered.join(ends.select("_part", F.col("_hi.customer_unique_id").alias("_last")),
+                          "_part")
+             .where(F.col("customer_unique_id") == F.col("_last"))
+             .groupBy("_part").agg(F.count(F.lit(1)).alias("_n_last")))
+    summary = ends.join(tails, "_part").orderBy("_part").collect()
+    carried: dict[int, tuple] = {}
+    person, count, last = None, 0, None
+    for r in summary:
+        first_person, last_person = r._lo.customer_unique_id, r._hi.customer_unique_id
+        if first_person == person:
+            carried[r._part] = (person, count, last)
+        if first_person == last_person == person:
+            count += r._n
+        else:
+            person, count = last_person, r._n_last
+        last = r._hi.order_purchase_timestamp
+
+    def number(batches):
+        import pandas as pd
+
+        state = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            if state is None:
+                state = carried.get(int(pdf["_part"].iloc[0]), (None, 0, None))
+            who, ts = pdf["customer_unique_id"], pdf["order_purchase_timestamp"]
+            starts = who != who.shift()
+            run = starts.cumsum()
+            seq = pdf.groupby(run).cumcount() + 1
+            prev = ts.shift().where(~starts)
+            if who.iloc[0] == state[0]:
+                seq = seq + (run == 1) * state[1]
+                prev.iloc[0] = state[2]
+            state = (who.iloc[-1], int(seq.iloc[-1]), ts.iloc[-1])
+            gap = (ts - pd.to_datetime(prev)).dt.total_seconds() / 86400.0
+            out = pd.DataFrame({"customer_unique_id": who, "order_id": pdf["order_id"],
+                                "seq": seq.astype("int32"), "gap_days": gap})
+            yield out[out["seq"] >= 2]
+
+    return ordered.mapInPandas(
+        number, "customer_unique_id string, order_id string, seq int, gap_days double")
 
 
 def order_status_funnel(orders: DataFrame) -> DataFrame:

@@ -39,3 +39,37 @@ def test_report_matches_sql(spark, sf_small, name, job, sql):
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_report_on_odd_rows(spark, odd, name, job, sql):
     assert_same(job(spark, odd), odd, sql)
+
+
+def test_repeat_buyers_with_one_person_across_many_tasks(spark):
+    import datetime
+
+    from pyspark.sql import functions as F
+
+    # Made-up orders: one person with 300 orders, a few others, one unlinked order.
+    base = datetime.datetime(2017, 1, 1)
+    rows = [(f"o{i:04d}", "c_hot", "delivered", base + datetime.timedelta(hours=7 * i))
+            for i in range(300)]
+    rows += [(f"x{i}", f"c{i % 4}", "delivered", base + datetime.timedelta(days=i))
+             for i in range(12)]
+    rows += [("lost", "c_none", "created", base), ("tie", "c_hot", "created",
+                                                    base + datetime.timedelta(hours=7))]
+    orders = spark.createDataFrame(rows, "order_id string, customer_id string, "
+                                   "order_status string, order_purchase_timestamp timestamp_ntz")
+    for c in ["order_approved_at", "order_delivered_carrier_date",
+              "order_delivered_customer_date", "order_estimated_delivery_date"]:
+        orders = orders.withColumn(c, F.lit(None).cast("timestamp_ntz"))
+    customers = spark.createDataFrame(
+        [("c_hot", "hot"), ("c0", "p0"), ("c1", "p1"), ("c2", "p0"), ("c3", "p3")],
+        "customer_id string, customer_unique_id string")
+    got = sorted(tuple(r) for r in s.repeat_buyer_orders(orders, customers, 7).collect())
+    linked = [(("hot" if c == "c_hot" else {"c0": "p0", "c1": "p1", "c2": "p0",
+                                             "c3": "p3"}[c]), o, t)
+              for o, c, _, t in rows if c != "c_none"]
+    expected = []
+    for person in {p for p, _, _ in linked}:
+        mine = sorted((t, o) for p, o, t in linked if p == person)
+        for i in range(1, len(mine)):
+            gap = (mine[i][0] - mine[i - 1][0]).total_seconds() / 86400.0
+            expected.append((person, mine[i][1], i + 1, gap))
+    assert got == sorted(expected)
