@@ -6,7 +6,8 @@ and writes through an exactly-once sink (see ``changelog``).  Stopping a job
 and starting it again on the same checkpoint neither loses nor repeats rows.
 State without a watermark is kept for the whole history, so rows count
 however late they arrive; pass ``allowed_lateness`` to bound the state of the
-windowed jobs when late rows beyond it may be dropped.
+windowed jobs when late rows beyond it may be dropped, and
+``max_files_per_trigger`` to bound the size of each micro-batch.
 """
 
 from __future__ import annotations
@@ -55,28 +56,32 @@ def _wait(queries: list[StreamingQuery]) -> None:
 
 
 def order_ingest(spark: SparkSession, arrivals: str, paths: StreamPaths,
-                 available_now: bool = True) -> list[StreamingQuery]:
+                 available_now: bool = True,
+                 max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Append arriving order rows to a table, each distinct row once.
 
-    The de-duplication state holds one fingerprint per distinct row seen; different snapshots of an order are different rows.
+    The de-duplication state holds one fingerprint per distinct row seen;
+    different snapshots of an order are different rows.
     """
-    orders = export_stream(spark, arrivals, "shop_orders")
+    orders = export_stream(spark, arrivals, "shop_orders", max_files_per_trigger)
     fresh = orders.withColumn("_row", row_key(orders)).dropDuplicates(["_row"]).drop("_row")
     return [append_rows(fresh, paths.output, paths.checkpoint, available_now)]
 
 
 def review_dedup(spark: SparkSession, arrivals: str, paths: StreamPaths,
-                 available_now: bool = True) -> list[StreamingQuery]:
+                 available_now: bool = True,
+                 max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Append arriving reviews, one row per (review_id, order_id)."""
-    reviews = export_stream(spark, arrivals, "order_reviews")
+    reviews = export_stream(spark, arrivals, "order_reviews", max_files_per_trigger)
     return [append_rows(reviews.dropDuplicates(["review_id", "order_id"]), paths.output,
                         paths.checkpoint, available_now)]
 
 
 def low_score_alerts(spark: SparkSession, arrivals: str, paths: StreamPaths,
-                     available_now: bool = True) -> list[StreamingQuery]:
+                     available_now: bool = True,
+                     max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """One alert per (review_id, order_id) whose score is 1 or 2."""
-    reviews = export_stream(spark, arrivals, "order_reviews")
+    reviews = export_stream(spark, arrivals, "order_reviews", max_files_per_trigger)
     has_message = has_text("review_comment_message")
     alerts = (reviews.where(F.col("review_score").isin(1, 2))
               .dropDuplicates(["review_id", "order_id"])
@@ -86,7 +91,8 @@ def low_score_alerts(spark: SparkSession, arrivals: str, paths: StreamPaths,
 
 
 def items_enriched(spark: SparkSession, arrivals: str, current: DataFrame,
-                   paths: StreamPaths, available_now: bool = True) -> list[StreamingQuery]:
+                   paths: StreamPaths, available_now: bool = True,
+                   max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Arriving order lines with the buyer and purchase time of their order.
 
     A stream-static left join against ``current``, a stored table holding one
@@ -94,7 +100,7 @@ def items_enriched(spark: SparkSession, arrivals: str, current: DataFrame,
     to date, or ``current_orders`` of the stored orders written once), so
     every line is emitted once and no micro-batch recomputes the versions.
     """
-    items = export_stream(spark, arrivals, "order_items")
+    items = export_stream(spark, arrivals, "order_items", max_files_per_trigger)
     cur = current.select("order_id", "customer_id", "order_purchase_timestamp")
     return [append_rows(items.join(cur, "order_id", "left"), paths.output, paths.checkpoint,
                         available_now)]
@@ -106,13 +112,14 @@ def _lateness(df: DataFrame, col: str, allowed_lateness: str | None) -> DataFram
 
 def hourly_orders(spark: SparkSession, arrivals: str, paths: StreamPaths,
                   available_now: bool = True,
+                  max_files_per_trigger: int | None = None,
                   allowed_lateness: str | None = None) -> list[StreamingQuery]:
     """Rows and distinct orders per purchase hour, as two stateful queries.
 
     Streaming aggregates cannot count distinct values, so one query counts
     rows per hour and the other first de-duplicates (hour, order_id) pairs.
     """
-    orders = _lateness(export_stream(spark, arrivals, "shop_orders"),
+    orders = _lateness(export_stream(spark, arrivals, "shop_orders", max_files_per_trigger),
                        "order_purchase_timestamp", allowed_lateness)
     hour = F.window("order_purchase_timestamp", "1 hour").start.alias("window_start")
     rows = orders.groupBy(hour).agg(F.count(F.lit(1)).alias("rows"))
@@ -133,9 +140,10 @@ def hourly_orders_result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def payment_type_totals(spark: SparkSession, arrivals: str, paths: StreamPaths,
-                        available_now: bool = True) -> list[StreamingQuery]:
+                        available_now: bool = True,
+                        max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Running payments, value and distinct orders per payment type."""
-    payments = export_stream(spark, arrivals, "order_payments")
+    payments = export_stream(spark, arrivals, "order_payments", max_files_per_trigger)
     totals = payments.groupBy("payment_type").agg(
         F.count(F.lit(1)).alias("payments"),
         F.sum("payment_value").cast("decimal(38,2)").alias("value_total"))
@@ -156,9 +164,10 @@ def payment_type_totals_result(spark: SparkSession, paths: StreamPaths) -> DataF
 
 
 def order_version_counts(spark: SparkSession, arrivals: str, paths: StreamPaths,
-                         available_now: bool = True) -> list[StreamingQuery]:
+                         available_now: bool = True,
+                         max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Distinct versions, distinct statuses and first purchase per order."""
-    orders = export_stream(spark, arrivals, "shop_orders")
+    orders = export_stream(spark, arrivals, "shop_orders", max_files_per_trigger)
     versions = (orders.withColumn("_row", row_key(orders)).dropDuplicates(["_row"])
                 .groupBy("order_id").agg(F.count(F.lit(1)).alias("versions"),
                                          F.min("order_purchase_timestamp")
@@ -182,14 +191,15 @@ def order_version_counts_result(spark: SparkSession, paths: StreamPaths) -> Data
 
 def seller_daily_sales(spark: SparkSession, arrivals: str, paths: StreamPaths,
                        available_now: bool = True,
+                       max_files_per_trigger: int | None = None,
                        allowed_lateness: str | None = None) -> list[StreamingQuery]:
     """Lines, sales and freight per seller and shipping-deadline day.
 
     Exact repeated rows count once however far apart they arrive: the
     de-duplication state keeps one content hash per distinct line.
     """
-    items = _lateness(export_stream(spark, arrivals, "order_items"), "shipping_limit_date",
-                      allowed_lateness)
+    items = _lateness(export_stream(spark, arrivals, "order_items", max_files_per_trigger),
+                      "shipping_limit_date", allowed_lateness)
     distinct = items.withColumn("_row", row_key(items)).dropDuplicates(["_row"])
     day = F.window("shipping_limit_date", "1 day").start
     sales = distinct.groupBy("seller_id", F.to_date(day).alias("day")).agg(
