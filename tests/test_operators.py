@@ -197,3 +197,29 @@ def test_elapsed_times_ignore_daylight_saving(spark, sf_small):
                     sales.DELIVERY_PERFORMANCE_BY_STATE_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_translation_lookup_is_broadcast_and_filters_reach_the_scan(spark, sf_small):
+    from martlet.plans.models import dim_products
+    from martlet.sources.exports import read_export
+
+    plan = plan_text(dim_products(read_export(spark, sf_small, "shop_products"),
+                                  read_export(spark, sf_small, "category_translation")))
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    assert "PushedFilters: [IsNotNull(product_category_name)]" in plan
+
+
+def test_incremental_load_reads_only_the_months_it_brings(spark, sf_small, tmp_path):
+    from martlet.plans.materialize import PARTITION_COLUMN
+    from martlet.sources.exports import read_export
+
+    orders = read_export(spark, sf_small, "shop_orders")
+    path = str(tmp_path / "dim_orders")
+    append_new(spark, dim_orders(orders), path, "order_sk", month_of="order_purchase_timestamp")
+    months = spark.read.parquet(path).select(PARTITION_COLUMN).distinct().count()
+    late = orders.where(F.col("order_purchase_timestamp") >= "2018-08-01")
+    batch_months = late.select(F.trunc("order_purchase_timestamp", "month")).distinct().count()
+    assert 0 < batch_months < months
+    result = append_new(spark, dim_orders(late), path, "order_sk",
+                        month_of="order_purchase_timestamp")
+    assert result.rows_added == 0
