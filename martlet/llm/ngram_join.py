@@ -342,11 +342,11 @@ def keep_one_of_each(documents: DataFrame, n: int = 5, percent: int = 80) -> Dat
     The row with the smallest doc_id stays.  Rows without a doc_id all stay.
     """
     first = (link_documents(documents, n, percent).where("doc_id = component_id")
-             .groupBy("doc_id").agg(F.min("text_id").alias("_text_id")))
-    marked = documents.withColumn("_text_id", F.xxhash64("text"))
-    known = marked.join(first, ["doc_id", "_text_id"], "left_semi") \
-        .dropDuplicates(["doc_id", "_text_id"])
-    return known.unionByName(marked.where("doc_id is null")).select(documents.columns)
+             .groupBy("doc_id").agg(F.min("text_id").alias("text_id")))
+    rows = documents.select("doc_id", F.xxhash64("text").alias("text_id"),
+                            F.struct(*documents.columns).alias("row"))
+    known = rows.join(first, ["doc_id", "text_id"], "left_semi").dropDuplicates(["doc_id", "text_id"])
+    return known.unionByName(rows.where("doc_id is null")).select("row.*")
 
 
 def near_duplicates_from(spark: SparkSession, folder: str) -> DataFrame:
