@@ -38,6 +38,9 @@ FREQUENT_LIMIT = 200_000
 SHARED_CHANCE = 0.02
 COMPARISON_COST = 50.0
 
+#: Bits of the sketch that tells most unlike sets apart without comparing them.
+SKETCH_BITS = 512
+
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -172,6 +175,16 @@ def segment_keys(shingles: np.ndarray, own: np.ndarray, sums: np.ndarray,
     return np.concatenate(made)
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of the sketch's bits, whether it gets an odd number of shingles.
+
+    Two sketches differ in at most as many bits as their sets do in shingles.
+    """
+    place = (mixed(shingles ^ MIX) % np.uint64(SKETCH_BITS)).astype(np.int64)
+    odd = np.bincount(place, minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def survey(documents: DataFrame, n: int, percent: int) -> Allocation:
     """Learn the sizes of all documents and the most frequent shingles.
 
@@ -217,34 +230,37 @@ def survey(documents: DataFrame, n: int, percent: int) -> Allocation:
 
 
 def with_keys(documents: DataFrame, n: int, allocation: Allocation) -> DataFrame:
-    """Each document's set size, set id and keys.
+    """Each document's set size, set id, keys and sketch.
 
-    A task sends the keys of equal sets once.  A set id is a 64-bit digest.
+    A task sends the keys of equal sets once.  A set id is a 64-bit digest, null
+    for rows that take no part.
     """
     shared = documents.sparkSession.sparkContext.broadcast(allocation)
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, sent = WordHashes(), set()
         for batch in batches:
-            sizes, ids, keys = [], [], []
-            for text in batch.column(2).to_pylist():
+            sizes, ids, keys, sketches = [], [], [], []
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(),
+                                    strict=True):
                 shingles = shingle_set(text, n, hashes)
-                sizes.append(len(shingles))
                 digest = hashlib.blake2b(shingles.tobytes(), digest_size=8).digest()
-                ids.append(int.from_bytes(digest, "little", signed=True) if len(shingles) else None)
-                if len(shingles) and ids[-1] not in sent:
-                    sent.add(ids[-1])
-                    keys.append(shared.value.keys(shingles).view(np.int64))
-                else:
-                    keys.append(None)
+                takes_part = len(shingles) > 0 and doc_id is not None
+                sizes.append(len(shingles))
+                ids.append(int.from_bytes(digest, "little", signed=True) if takes_part else None)
+                new = takes_part and ids[-1] not in sent
+                sent.add(ids[-1])
+                keys.append(shared.value.keys(shingles).view(np.int64) if new else None)
+                sketches.append(sketch(shingles) if new else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()),
-                 pa.array(ids, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                ["doc_id", "text_id", "n_shingles", "set_id", "keys"])
+                 pa.array(ids, pa.int64()), pa.array(keys, pa.list_(pa.int64())),
+                 pa.array(sketches, pa.list_(pa.int64()))],
+                ["doc_id", "text_id", "n_shingles", "set_id", "keys", "sketch"])
 
     return (documents.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
             .mapInArrow(make, "doc_id long, text_id long, n_shingles long, set_id long, "
-                              "keys array<long>"))
+                              "keys array<long>, sketch array<long>"))
 
 
 def compare(pairs: DataFrame, texts: DataFrame, n: int) -> DataFrame:
@@ -275,14 +291,14 @@ def link_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     stands alone.  Rows without a doc_id take no part and get no component_id.
     """
     made = stored(with_keys(documents, n, survey(documents, n, percent)), "shingle-keys")
-    sets = stored(made.where("set_id is not null and doc_id is not null").groupBy("set_id")
-                  .agg(F.min(F.struct("doc_id", "text_id")).alias("first"))
-                  .select("set_id", "first.*"), "shingle-sets")
+    sets = stored(made.where("set_id is not null").groupBy("set_id")
+                  .agg(F.min(F.struct("doc_id", "text_id")).alias("first"),
+                       F.max("n_shingles").alias("size"), F.max("sketch").alias("sketch"))
+                  .select("set_id", "first.*", "size", "sketch"), "shingle-sets")
 
     # Sets that share a key meet at the smallest of them, never all with all.
     same_key = Window.partitionBy("key")
-    meetings = stored(made.where("doc_id is not null")
-                      .select(F.explode("keys").alias("key"), "set_id")
+    meetings = stored(made.select(F.explode("keys").alias("key"), "set_id")
                       .withColumn("hub", F.min("set_id").over(same_key))
                       .where("set_id != hub"), "meetings")
     pairs = meetings.select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
@@ -296,7 +312,7 @@ def link_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     links = compared.where(is_link).select("a", "b")
     roots = connected_components(links)
 
-    rest = open_pairs(meetings, compared, roots, percent)
+    rest = open_pairs(meetings, compared, roots, sets, percent)
     more = stored(compare(rest, texts, n).where(is_link).select("a", "b"), "more-links")
     if more.limit(1).count():
         roots = connected_components(roots.unionByName(more))
@@ -311,13 +327,14 @@ def link_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
                     .alias("component_id")))
 
 
-def open_pairs(meetings: DataFrame, compared: DataFrame, roots: DataFrame,
+def open_pairs(meetings: DataFrame, compared: DataFrame, roots: DataFrame, sets: DataFrame,
                percent: int) -> DataFrame:
     """Pairs that share a key, are in different components and may yet link.
 
     Both were compared with the key's hub, and one of them did not link with
-    it.  Jaccard distance obeys the triangle inequality, so a pair whose
-    distances from the hub differ by more than the limit cannot link.
+    it.  Two bounds leave out pairs that cannot link: Jaccard distance obeys
+    the triangle inequality, so their distances from the hub may differ by the
+    limit at most, and sketches never differ in more places than sets do.
     """
     distance = (1 - F.col("both") / F.col("either")).alias("distance")
     known = meetings.join(
@@ -326,12 +343,21 @@ def open_pairs(meetings: DataFrame, compared: DataFrame, roots: DataFrame,
     known = known.join(roots.select(F.col("a").alias("set_id"), F.col("b").alias("root")),
                        "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     limit = (100 - percent) / 100 + 1e-9
-    far = known.where(F.col("distance") > limit)
-    known = stored(known.join(far.select("key").distinct(), "key", "left_semi"), "open-keys")
+    # Of keys that bring the same sets together, one is enough.
+    needed = (known.groupBy("key").agg(F.max("distance").alias("farthest"), F.count("key").alias("n"),
+                                       F.bit_xor(F.xxhash64("set_id")).alias("members"))
+              .where((F.col("farthest") > limit) & (F.col("n") > 1))
+              .groupBy("n", "members").agg(F.min("key").alias("key")))
+    known = stored(known.join(needed, "key", "left_semi")
+                   .join(sets.select("set_id", "size", "sketch"), "set_id"), "open-keys")
     one = known.where(F.col("distance") > limit).alias("x")
+    differing = sum((F.bit_count(F.col("x.sketch")[at].bitwiseXOR(F.col("y.sketch")[at]))
+                     for at in range(SKETCH_BITS // 64)), F.lit(0))
     return (one.join(known.alias("y"), "key")
             .where((F.col("x.root") != F.col("y.root"))
-                   & (F.abs(F.col("x.distance") - F.col("y.distance")) <= limit))
+                   & (F.abs(F.col("x.distance") - F.col("y.distance")) <= limit)
+                   & (differing * (100 + percent)
+                      <= (F.col("x.size") + F.col("y.size")) * (100 - percent)))
             .select(F.least("x.set_id", "y.set_id").alias("a"),
                     F.greatest("x.set_id", "y.set_id").alias("b")).distinct())
 
