@@ -43,10 +43,11 @@ def surrogate_key(*cols: str | Column) -> Column:
 def row_fingerprint(*cols: str | Column) -> Column:
     """SHA-256 of a whole row's values, NULL-safe and unambiguous.
 
-    The values are written as a JSON object (NULLs kept, text escaped), so
+    The values are written as text in a JSON object (NULLs kept, text escaped,
+    timestamps to the microsecond), so
     rows that differ in any value -- including where one value ends and the
     next begins -- get different fingerprints.  Used to de-duplicate or
     track rows without moving their wide columns through a shuffle.
     """
-    packed = F.struct(*[_as_column(c) for c in cols])
+    packed = F.struct(*[_as_column(c).cast("string").alias(f"v{at}") for at, c in enumerate(cols)])
     return F.sha2(F.to_json(packed, {"ignoreNullFields": "false"}), 256)

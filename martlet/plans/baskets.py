@@ -65,8 +65,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return star.unionByName(own).where(F.col("a") != F.col("b")).distinct()
 
 
-def copurchase_components(spark: SparkSession, items: DataFrame,
-                          max_rounds: int = 64) -> DataFrame:
+def copurchase_components(spark: SparkSession, items: DataFrame) -> DataFrame:
     """Connected components of products linked by a shared order.
 
     Each basket is first turned into a star around its smallest product (one
@@ -84,15 +83,12 @@ def copurchase_components(spark: SparkSession, items: DataFrame,
     edges = (b.join(hub, "order_id").where(F.col("product_id") != F.col("hub"))
              .select(F.col("product_id").alias("a"), F.col("hub").alias("b"))
              .distinct().checkpoint())
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         fresh = _small_star(_large_star(edges)).checkpoint()
         changed = (fresh.join(edges, ["a", "b"], "left_anti").limit(1).count()
                    + edges.join(fresh, ["a", "b"], "left_anti").limit(1).count())
         edges = fresh
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("co-purchase components did not converge")
     # Converged: every non-root product points at its component's root.
     parent = edges.groupBy("a").agg(F.min("b").alias("component"))
     products = b.select("product_id").distinct()

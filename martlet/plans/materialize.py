@@ -94,6 +94,8 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: str,
         df = df.withColumn(PARTITION_COLUMN, F.trunc(F.col(month_of), "month"))
     existing = table_schema(spark, path)
     if existing is None or full_refresh:
+        if month_of:
+            df = df.hint("rebalance", PARTITION_COLUMN)
         writer = df.write.mode("overwrite")
         if month_of:
             writer = writer.partitionBy(PARTITION_COLUMN)
@@ -105,7 +107,6 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: str,
         raise ValueError(f"schema of the load {_shape(StructType(load))} differs from the "
                          f"table {path}: {_shape(StructType(data))}; nothing appended")
     target = spark.read.parquet(path)
-    on = [key]
     if month_of and PARTITION_COLUMN not in target.columns:
         # A table stored before it was partitioned: compare keys only.
         df, month_of = df.drop(PARTITION_COLUMN), None
@@ -117,9 +118,11 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: str,
         if any(m is None for m in months):
             keep = keep | F.col(PARTITION_COLUMN).isNull()
         target = target.where(keep)
-        on = [PARTITION_COLUMN, key]
-    fresh = df.join(target.select(*on), on, "left_anti")
+    # Equal keys share their month, also where it is NULL, so the key is enough.
+    fresh = df.join(target.select(key), key, "left_anti")
     before = stored_rows(spark, path)
+    if month_of:
+        fresh = fresh.hint("rebalance", PARTITION_COLUMN)  # few files per month
     writer = fresh.write.mode("append")
     if month_of:
         writer = writer.partitionBy(PARTITION_COLUMN)

@@ -558,22 +558,6 @@ SELECT CASE WHEN order_delivered_customer_date IS NULL THEN 'undelivered'
        avg(CASE WHEN review_score IN (1, 2) THEN 1.0 ELSE 0.0 END) AS low_share
 FROM (SELECT DISTINCT * FROM order_reviews) r JOIN cur USING (order_id) GROUP BY 1"""
 
-CATEGORY_REVIEW_SCORES_SQL = """
-WITH dp AS (
-  SELECT p.product_id,
-         CASE WHEN p.product_category_name = 'portateis_cozinha_e_preparadores_de_alimentos'
-                THEN 'portable kitchen appliances and food preparers'
-              WHEN p.product_category_name = 'pc_gamer' THEN 'pc_gamer'
-              ELSE t.product_category_name_english END AS category
-  FROM shop_products p LEFT JOIN category_translation t USING (product_category_name)
-  WHERE p.product_category_name IS NOT NULL),
-oc AS (SELECT DISTINCT i.order_id, coalesce(dp.category, 'unknown') AS category
-       FROM (SELECT DISTINCT order_id, product_id FROM order_items) i
-       LEFT JOIN dp USING (product_id))
-SELECT category, count(*) AS reviews, count(DISTINCT r.order_id) AS orders,
-       avg(review_score) AS avg_score
-FROM (SELECT DISTINCT * FROM order_reviews) r JOIN oc USING (order_id) GROUP BY 1"""
-
 PRICE_OUTLIERS_BY_CATEGORY_SQL = f"""
 WITH {_IT},
 l AS (SELECT i.*, p.product_category_name AS category FROM it i

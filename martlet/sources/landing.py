@@ -80,7 +80,7 @@ def source_manifest(spark: SparkSession, root: str, recursive: bool = False) ->
     per_table = exports.groupBy("table_name").agg(F.count_distinct("path").alias("n"))
     summary = per_table.agg(
         F.count(F.lit(1)).alias("tables"),
-        F.slice(F.sort_array(F.collect_list(F.when(F.col("n") > 1, F.col("table_name")))), 1, 5)
+        F.sort_array(F.collect_list(F.when(F.col("n") > 1, F.col("table_name"))))
         .alias("clashes")).first()
     if summary.tables == 0:
         raise FileNotFoundError(f"no CSV export under {root}")

@@ -5,9 +5,8 @@ picked up as they arrive, in any order), keeps its state in a checkpoint,
 and writes through an exactly-once sink (see ``changelog``).  Stopping a job
 and starting it again on the same checkpoint neither loses nor repeats rows.
 State without a watermark is kept for the whole history, so rows count
-however late they arrive; pass ``allowed_lateness`` to bound the state of the
-windowed jobs when late rows beyond it may be dropped, and
-``max_files_per_trigger`` to bound the size of each micro-batch.
+however late they arrive; pass ``max_files_per_trigger`` to bound the size of
+each micro-batch.
 """
 
 from __future__ import annotations
@@ -106,21 +105,15 @@ def items_enriched(spark: SparkSession, arrivals: str, current: DataFrame,
                         available_now)]
 
 
-def _lateness(df: DataFrame, col: str, allowed_lateness: str | None) -> DataFrame:
-    return df.withWatermark(col, allowed_lateness) if allowed_lateness else df
-
-
 def hourly_orders(spark: SparkSession, arrivals: str, paths: StreamPaths,
                   available_now: bool = True,
-                  max_files_per_trigger: int | None = None,
-                  allowed_lateness: str | None = None) -> list[StreamingQuery]:
+                  max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Rows and distinct orders per purchase hour, as two stateful queries.
 
     Streaming aggregates cannot count distinct values, so one query counts
     rows per hour and the other first de-duplicates (hour, order_id) pairs.
     """
-    orders = _lateness(export_stream(spark, arrivals, "shop_orders", max_files_per_trigger),
-                       "order_purchase_timestamp", allowed_lateness)
+    orders = export_stream(spark, arrivals, "shop_orders", max_files_per_trigger)
     hour = F.window("order_purchase_timestamp", "1 hour").start.alias("window_start")
     rows = orders.groupBy(hour).agg(F.count(F.lit(1)).alias("rows"))
     distinct = (orders.select(hour, "order_id").dropDuplicates(["window_start", "order_id"])
@@ -191,15 +184,13 @@ def order_version_counts_result(spark: SparkSession, paths: StreamPaths) -> Data
 
 def seller_daily_sales(spark: SparkSession, arrivals: str, paths: StreamPaths,
                        available_now: bool = True,
-                       max_files_per_trigger: int | None = None,
-                       allowed_lateness: str | None = None) -> list[StreamingQuery]:
+                       max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Lines, sales and freight per seller and shipping-deadline day.
 
     Exact repeated rows count once however far apart they arrive: the
     de-duplication state keeps one content hash per distinct line.
     """
-    items = _lateness(export_stream(spark, arrivals, "order_items", max_files_per_trigger),
-                      "shipping_limit_date", allowed_lateness)
+    items = export_stream(spark, arrivals, "order_items", max_files_per_trigger)
     distinct = items.withColumn("_row", row_key(items)).dropDuplicates(["_row"])
     day = F.window("shipping_limit_date", "1 day").start
     sales = distinct.groupBy("seller_id", F.to_date(day).alias("day")).agg(

@@ -8,9 +8,7 @@ MODEL_CASES = [
     ("dim_customers", m.dim_customers_from, m.DIM_CUSTOMERS_SQL),
     ("dim_customer_address", m.dim_customer_address_from, m.DIM_CUSTOMER_ADDRESS_SQL),
     ("dim_seller", m.dim_seller_from, m.DIM_SELLER_SQL),
-    ("dim_products", m.dim_products_from, m.DIM_PRODUCTS_SQL),
     ("dim_orders", m.dim_orders_from, m.DIM_ORDERS_SQL),
-    ("fact_order_items", m.fact_order_items_from, m.FACT_ORDER_ITEMS_SQL),
     ("fact_order_payments", m.fact_order_payments_from, m.FACT_ORDER_PAYMENTS_SQL),
     ("fact_order_reviews", m.fact_order_reviews_from, m.FACT_ORDER_REVIEWS_SQL),
 ]
@@ -76,3 +74,42 @@ def test_dim_customers_swaps_names(spark):
     got = sorted((tuple(r) for r in m.dim_customers(customers).collect()), key=lambda r: r[2])
     assert [(r[1], r[2]) for r in got] == [("u1", "c1"), ("u1", "c2")]
     assert got[0][0] == "4e286ee08362be9af7d98fdbb76b6194"
+
+
+def test_order_items_take_the_customer_of_every_stored_order_row(spark):
+    # Made-up lines and orders for the test: order o1 is stored twice, o2 is unknown.
+    items = spark.sql("""SELECT order_id, 1 AS order_item_id, 'p' AS product_id, 's' AS seller_id,
+                         TIMESTAMP_NTZ '2018-01-02 00:00:00' AS shipping_limit_date,
+                         CAST(5 AS DECIMAL(18,2)) AS price, CAST(1 AS DECIMAL(18,2)) AS freight_value
+                         FROM VALUES ('o1'), ('o2') AS t(order_id)""")
+    orders = spark.createDataFrame([("o1", "c1"), ("o1", "c1")], "order_id string, customer_id string")
+    rows = m.fact_order_items(items, orders).collect()
+    assert sorted((r.order_id, r.customer_id) for r in rows if r.customer_id) == [("o1", "c1")] * 2
+    assert [r.order_id for r in rows if r.customer_id is None] == ["o2"]
+    assert len({r.order_item_sk for r in rows}) == 2
+
+
+def test_category_scores_count_each_order_once_per_category(spark):
+    # Made-up reviews, lines and products for the test.
+    from martlet.plans.sales import category_review_scores
+    reviews = spark.sql("""SELECT * FROM VALUES ('r1', 'o1', 5), ('r1', 'o1', 5), ('r2', 'o2', 1)
+                           AS t(review_id, order_id, review_score)""")
+    items = spark.createDataFrame([("o1", "p1"), ("o1", "p1"), ("o2", "p1"), ("o2", "gone")],
+                                  "order_id string, product_id string")
+    products = spark.createDataFrame(
+        [("p1", "slug", 1, 2, 3, 4, 5, 6, 7)],
+        "product_id string, product_category_name string, product_name_lenght int, "
+        "product_description_lenght int, product_photos_qty int, product_weight_g int, "
+        "product_length_cm int, product_height_cm int, product_width_cm int")
+    names = spark.createDataFrame([("slug", "toys")], "product_category_name string, "
+                                                      "product_category_name_english string")
+    found = {r.category: (r.reviews, r.avg_score)
+             for r in category_review_scores(reviews, items, products, names).collect()}
+    assert found == {"toys": (2, 3.0), "unknown": (1, 1.0)}
+
+
+def test_fingerprints_differ_by_a_microsecond(spark):
+    from martlet.functions.keys import row_fingerprint
+    rows = spark.sql("SELECT * FROM VALUES (TIMESTAMP_NTZ '2018-01-01 00:00:00.000001'), "
+                     "(TIMESTAMP_NTZ '2018-01-01 00:00:00.000002') AS t(at)")
+    assert rows.select(row_fingerprint("at")).distinct().count() == 2

@@ -21,7 +21,6 @@ CASES = [
     ("cohort_retention", s.cohort_retention_from, s.COHORT_RETENTION_SQL),
     ("late_delivery_review_impact", s.late_delivery_review_impact_from,
      s.LATE_DELIVERY_REVIEW_IMPACT_SQL),
-    ("category_review_scores", s.category_review_scores_from, s.CATEGORY_REVIEW_SCORES_SQL),
     ("price_outliers_by_category", s.price_outliers_by_category_from,
      s.PRICE_OUTLIERS_BY_CATEGORY_SQL),
     ("seller_concentration_monthly", s.seller_concentration_monthly_from,
