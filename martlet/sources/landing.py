@@ -31,6 +31,14 @@ CSV_OPTIONS = {
 }
 
 
+# Exports without free text hold no line breaks within fields, so large files
+# of theirs split into several tasks.
+ONE_LINE_PER_ROW = frozenset({
+    "shop_customers", "shop_orders", "order_items", "order_payments", "shop_products",
+    "shop_sellers", "category_translation",
+})
+
+
 def _base(col: str) -> F.Column:
     return F.element_at(F.split(F.col(col), "/"), -1)
 
@@ -116,15 +124,16 @@ def export_locations(manifest: DataFrame) -> dict[str, list[str]]:
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | None = None,
-             mode: str = "FAILFAST") -> DataFrame:
+             mode: str = "FAILFAST", multi_line: bool = True) -> DataFrame:
     """Read CSV exports with a header.
 
     With ``schema`` the header must name the declared columns in order and
     values are parsed to the declared types; a malformed value fails the
     read (``mode='FAILFAST'``).  Without it every column is inferred.
-    Empty fields read as NULL.
+    Empty fields read as NULL.  Without ``multi_line`` fields must not hold
+    line breaks, and one large file is read by several tasks.
     """
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", multi_line)
     if schema is not None:
         reader = (reader.schema(schema).option("enforceSchema", "false").option("mode", mode)
                   .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss"))
@@ -203,7 +212,7 @@ def load_raw(spark: SparkSession, manifest: DataFrame, raw_root: str,
             text = spark.read.parquet(f"{lake_root.rstrip('/')}/{name}")
             df = _cast_to(text, schema) if schema is not None else text
         else:
-            df = read_csv(spark, paths, schema)
+            df = read_csv(spark, paths, schema, multi_line=name.lower() not in ONE_LINE_PER_ROW)
         return name, write_table(df, f"{raw_root.rstrip('/')}/{name}")
 
     exports = list(export_locations(manifest).items())

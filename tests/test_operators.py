@@ -223,3 +223,20 @@ def test_incremental_load_reads_only_the_months_it_brings(spark, sf_small, tmp_p
     result = append_new(spark, dim_orders(late), path, "order_sk",
                         month_of="order_purchase_timestamp")
     assert result.rows_added == 0
+
+
+def test_a_large_one_line_export_splits_and_reads_back(spark, sf_small, tmp_path):
+    from martlet.sources.exports import EXPORT_SCHEMAS, read_export
+    from martlet.sources.landing import read_csv
+    items = read_export(spark, sf_small, "order_items")
+    path = str(tmp_path / "order_items.csv")
+    items.coalesce(1).write.option("header", True).option("escape", '"') \
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        back = read_csv(spark, path, EXPORT_SCHEMAS["order_items"], multi_line=False)
+        assert back.rdd.getNumPartitions() > 1
+        assert back.exceptAll(items).count() == items.exceptAll(back).count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
