@@ -70,7 +70,7 @@ def full_refresh_from(spark: SparkSession, folder: str) -> DataFrame:
     sellers = read_export(spark, folder, "shop_sellers")
     refresh(sellers.where(F.col("seller_state") == F.lit("no such state")), path)
     refresh(sellers, path)
-    return spark.read.parquet(path)
+    return read_table(spark, path)
 
 
 def incremental_append_from(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +90,7 @@ def overwrite_sink_from(spark: SparkSession, folder: str, format: str = "orc") -
     sellers = read_export(spark, folder, "shop_sellers")
     write_table(sellers.select("seller_id"), path, format=format)
     write_table(sellers, path, format=format)
-    return spark.read.format(format).load(path)
+    return read_table(spark, path, format)
 
 
 # Reference SQL (DuckDB).

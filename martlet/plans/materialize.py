@@ -1,59 +1,33 @@
 """Writing models: full refresh, append of unseen versions, merge by key.
 
-A table is a Parquet folder.  Each write is one Spark job whose output
-becomes visible only at job commit, so a stopped run leaves no partial rows
-behind (files of an uncommitted job stay under ``_temporary``, which readers
-skip).  Loads are therefore safe to rerun: a rebuilt table is replaced, and
-an incremental load appends only keys the table lacks.
+Every write is published in one step (see ``martlet.sources.storage``), so a
+stopped run leaves each table as it was.  Loads are therefore safe to rerun: a
+rebuilt table is replaced, and an incremental load appends only keys the table
+lacks.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-
-def table_schema(spark: SparkSession, path: str) -> StructType | None:
-    """Schema of the committed table at ``path``, or None if there is none."""
-    try:
-        return spark.read.parquet(path).schema
-    except AnalysisException:
-        return None
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    return table_schema(spark, path) is not None
+from martlet.sources.storage import (PARTITION_COLUMN, add_to_table, current_version, read_stored,
+                                     read_table, replace_table)
 
 
 def _shape(schema: StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
-def stored_rows(spark: SparkSession, path: str) -> int:
-    """Rows of a committed Parquet table, counted from the file footers."""
-    return spark.read.parquet(path).count()
-
-
-def _write(df: DataFrame, path: str, mode: str) -> int:
-    """Write ``df`` and return the rows the table holds afterwards.
-
-    The count comes from the Parquet footers of the committed files, not
-    from a second evaluation of ``df``.
-    """
-    df.write.mode(mode).parquet(path)
-    return stored_rows(df.sparkSession, path)
-
-
 def refresh(df: DataFrame, path: str) -> int:
     """Replace the table at ``path`` with ``df``; returns rows written.
 
     Rows deleted at the source disappear.  The input is evaluated once.
     """
-    return _write(df, path, "overwrite")
+    return replace_table(df, path)
 
 
 @dataclass(frozen=True)
@@ -62,18 +36,6 @@ class AppendResult:
     rows_added: int
 
 
-# Partition column of incremental tables: the month of a timestamp that is
-# part of the surrogate key.  Two rows with one key share that timestamp, so
-# a load only has to compare keys within the months it brings.
-PARTITION_COLUMN = "part_month"
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A stored model table with its storage-only partition column removed."""
-    df = spark.read.parquet(path)
-    return df.drop(PARTITION_COLUMN) if PARTITION_COLUMN in df.columns else df
-
-
 def append_new(spark: SparkSession, df: DataFrame, path: str, key: str,
                full_refresh: bool = False, month_of: str | None = None) -> AppendResult:
     """Incremental load: add the rows whose ``key`` the table lacks.
@@ -90,63 +52,46 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: str,
     of the batch (a short list) become a partition filter on the target, so
     the anti-join scans recent partitions instead of the whole history.
     """
+    partition_by = [PARTITION_COLUMN] if month_of else []
+    load = df
     if month_of:
-        df = df.withColumn(PARTITION_COLUMN, F.trunc(F.col(month_of), "month"))
-    existing = table_schema(spark, path)
-    if existing is None or full_refresh:
-        if month_of:
-            df = df.hint("rebalance", PARTITION_COLUMN)
-        writer = df.write.mode("overwrite")
+        load = df.withColumn(PARTITION_COLUMN, F.trunc(F.col(month_of), "month"))
+    if full_refresh or current_version(spark, path) is None:
         if month_of:
-            writer = writer.partitionBy(PARTITION_COLUMN)
-        writer.parquet(path)
-        return AppendResult(True, stored_rows(spark, path))
-    data = [f for f in existing.fields if f.name != PARTITION_COLUMN]
-    load = [f for f in df.schema.fields if f.name != PARTITION_COLUMN]
-    if _shape(StructType(data)) != _shape(StructType(load)):
-        raise ValueError(f"schema of the load {_shape(StructType(load))} differs from the "
-                         f"table {path}: {_shape(StructType(data))}; nothing appended")
-    target = spark.read.parquet(path)
-    if month_of and PARTITION_COLUMN not in target.columns:
-        # A table stored before it was partitioned: compare keys only.
-        df, month_of = df.drop(PARTITION_COLUMN), None
-    elif not month_of and PARTITION_COLUMN in target.columns:
-        raise ValueError(f"{path} is partitioned by month; name the key timestamp (month_of)")
+            load = load.hint("rebalance", PARTITION_COLUMN)  # few files per month
+        return AppendResult(True, replace_table(load, path, partition_by=partition_by))
+    stored = _shape(read_table(spark, path).schema)
+    if stored != _shape(df.schema):
+        raise ValueError(f"schema of the load {_shape(df.schema)} differs from the "
+                         f"table {path}: {stored}; nothing appended")
+    target = read_stored(spark, path)
+    if bool(month_of) != (PARTITION_COLUMN in target.columns):
+        raise ValueError(f"{path} must be loaded with the month_of that it was made with")
     if month_of:
-        months = [r[0] for r in df.select(PARTITION_COLUMN).distinct().collect()]
+        months = [r[0] for r in load.select(PARTITION_COLUMN).distinct().collect()]
         keep = F.col(PARTITION_COLUMN).isin([m for m in months if m is not None])
         if any(m is None for m in months):
             keep = keep | F.col(PARTITION_COLUMN).isNull()
         target = target.where(keep)
     # Equal keys share their month, also where it is NULL, so the key is enough.
-    fresh = df.join(target.select(key), key, "left_anti")
-    before = stored_rows(spark, path)
-    if month_of:
-        fresh = fresh.hint("rebalance", PARTITION_COLUMN)  # few files per month
-    writer = fresh.write.mode("append")
+    fresh = load.join(target.select(key), key, "left_anti")
     if month_of:
-        writer = writer.partitionBy(PARTITION_COLUMN)
-    writer.parquet(path)
-    # Single writer: the growth of the table is what this load appended.
-    return AppendResult(False, stored_rows(spark, path) - before)
+        fresh = fresh.hint("rebalance", PARTITION_COLUMN)
+    return AppendResult(False, add_to_table(fresh, path, partition_by))
 
 
-def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, key: str,
-                 staging: str) -> int:
+def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, key: str) -> int:
     """Upsert ``updates`` into the table at ``path`` by ``key``; returns rows kept.
 
     A key in ``updates`` replaces its stored row, a stored key absent from
     ``updates`` stays, and a new key is inserted; ``updates`` must hold one
-    row per key.  Parquet has no MERGE and Spark cannot overwrite a table it
-    is reading, so the merged table is first written to ``staging`` (a new
-    folder under the shared checkpoint root) and then copied over the
-    target.  Merging the same updates again gives the same table.
+    row per key.  The merged table is written once, as the table's next
+    version.  Merging the same updates again gives the same table.
     """
-    existing = table_schema(spark, path)
-    if existing is None:
-        return _write(updates, path, "overwrite")
-    if _shape(existing) != _shape(updates.schema):
+    if current_version(spark, path) is None:
+        return replace_table(updates, path)
+    stored = read_table(spark, path)
+    if _shape(stored.schema) != _shape(updates.schema):
         raise ValueError(f"schema of the updates differs from the table {path}")
-    kept = spark.read.parquet(path).join(updates.select(key), key, "left_anti")
-    _write(kept.unionByName(updates), staging, "overwrite")
-    return _write(spark.read.parquet(staging), path, "overwrite")
+    kept = stored.join(updates.select(key), key, "left_anti")
+    return replace_table(kept.unionByName(updates), path)

@@ -168,13 +168,17 @@ def build_models(exports: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def materialize_model(spark: SparkSession, name: str, df: DataFrame, warehouse: str) -> int:
-    """Write one model into ``warehouse`` the way it is kept: rebuilt or appended."""
+def materialize_model(spark: SparkSession, name: str, df: DataFrame, warehouse: str,
+                      full_refresh: bool = False) -> int:
+    """Write one model into ``warehouse`` the way it is kept: rebuilt or appended.
+
+    A full refresh rebuilds an appended model too, dropping its history.
+    """
     key, rebuilt = MODELS[name]
     path = f"{warehouse.rstrip('/')}/{name}"
     if rebuilt:
         return refresh(df, path)
-    return append_new(spark, df, path, key, month_of=PARTITION_MONTH_OF.get(name)).rows_added
+    return append_new(spark, df, path, key, full_refresh, PARTITION_MONTH_OF.get(name)).rows_added
 
 
 def read_model(spark: SparkSession, warehouse: str, name: str) -> DataFrame:

@@ -65,7 +65,7 @@ def check_suite(spark: SparkSession, models: dict[str, DataFrame],
 
 def check_suite_from(spark: SparkSession, folder: str) -> DataFrame:
     """The 36 declared checks on the eight models built from ``folder`` (first load)."""
-    return check_suite(spark, build_models(read_exports(spark, folder)))
+    return check_suite(spark, build_models(read_exports(spark, folder))).drop("max_fraction")
 
 
 def check_not_null_from(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,9 +205,12 @@ def column_profile(name: str, df: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("_n"))), F.lit(0)).alias("nulls"),
         F.count("v").alias("distinct_values"), F.min("v").alias("min_text"),
         F.max("v").alias("max_text"))
-    return per.select(F.lit(name).alias("table_name"), "column_name",
-                      F.col("rows").cast("bigint"), F.col("nulls").cast("bigint"),
-                      F.col("distinct_values").cast("bigint"), "min_text", "max_text")
+    # An empty table has columns too, though no pair tells of them.
+    named = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return named.join(per, "column_name", "left").select(
+        F.lit(name).alias("table_name"), "column_name",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+          for c in ("rows", "nulls", "distinct_values")], "min_text", "max_text")
 
 
 def column_profile_from(spark: SparkSession, folder: str) -> DataFrame:

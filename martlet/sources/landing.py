@@ -3,14 +3,13 @@
 A landing folder holds one export per table: ``<table>.csv`` directly in the
 folder, or a folder named ``<table>.csv`` holding part files (how Spark and
 most exporters write large tables).  The table name is the file name without
-``.csv``, upper-cased.  Listing runs on Spark's file index and keeps only
-file names and sizes; no row reaches the driver.
+``.csv``, upper-cased.  Listing keeps only file names and sizes; no row reaches
+the driver.
 """
 
 from __future__ import annotations
 
-import os
-import re
+from collections import Counter
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -18,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martlet.sources.files import Entry, entries, is_hidden
+from martlet.sources.storage import read_table, replace_table
+
 # Reader options for the exports: header line, RFC 4180 quoting (fields may
 # hold commas, line breaks and doubled quotes), backslash taken literally.
 CSV_OPTIONS = {
@@ -39,12 +41,18 @@ ONE_LINE_PER_ROW = frozenset({
 })
 
 
-def _base(col: str) -> F.Column:
-    return F.element_at(F.split(F.col(col), "/"), -1)
+def _table_name(file_name: str) -> str:
+    return file_name.removesuffix(".csv").upper()
+
+
+def _files_below(spark: SparkSession, folder: str) -> list[Entry]:
+    found = entries(spark, folder)
+    return [entry for entry in found if not entry.is_folder] + [
+        entry for inner in found if inner.is_folder for entry in _files_below(spark, inner.path)]
 
 
 def source_manifest(spark: SparkSession, root: str, recursive: bool = False) -> DataFrame:
-    """One row per CSV file waiting under ``root``.
+    """One row per CSV file waiting under ``root``, empty files included.
 
     Columns: ``file_name``, ``path``, ``size_bytes``, ``table_name``.  The
     flat listing (default) takes ``*.csv`` files directly in ``root`` and the
@@ -53,56 +61,24 @@ def source_manifest(spark: SparkSession, root: str, recursive: bool = False) ->
     table by its base name.  Raises ``FileNotFoundError`` when there is no
     CSV file, and ``ValueError`` when two exports map to one table name.
     """
-    root = root.rstrip("/")
-    if not re.match(SCHEME_AND_AUTHORITY, root) and not root.startswith("/"):
-        root = os.path.abspath(root)  # the file index qualifies relative paths
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .load(root).select("path", F.col("length").alias("size_bytes")))
-    # Path relative to the listed root: drop scheme and authority from both
-    # (the file index qualifies paths, e.g. file:/..., s3a://bucket/...).
-    base = _strip_scheme(root).rstrip("/")
-    bare = F.regexp_replace(F.col("path"), SCHEME_AND_AUTHORITY, "")
-    rel = F.substring(bare, len(base) + 2, 1 << 30)
-    parts = F.split(rel, "/")
-    entry = F.element_at(parts, 1)
-    depth = F.size(parts)
-    listed = files.select("path", "size_bytes", entry.alias("_entry"), depth.alias("_depth"),
-                          _base("path").alias("file_name"))
-    if recursive:
-        chosen = listed.where(F.col("file_name").endswith(".csv")).withColumn(
-            "_table_file", F.col("file_name")).withColumn("_entry", F.col("path"))
-    else:
-        direct = (F.col("_depth") == 1) & F.col("file_name").endswith(".csv")
-        in_table_folder = (F.col("_depth") == 2) & F.col("_entry").endswith(".csv")
-        chosen = listed.where(direct | in_table_folder).withColumn("_table_file", F.col("_entry"))
-    manifest = chosen.select(
-        "file_name", "path", F.col("size_bytes").cast("bigint"),
-        F.upper(F.regexp_replace("_table_file", r"\.csv$", "")).alias("table_name"),
-        F.when(F.col("_depth") == 1, F.col("path")).otherwise(F.col("_entry")).alias("_export"))
-    if recursive:
-        exports = manifest.select("table_name", "path")
-    else:
-        exports = manifest.select("table_name", F.col("_export").alias("path"))
-    # One job answers both questions: is there any export, and does any
-    # table name come from two exports?
-    per_table = exports.groupBy("table_name").agg(F.count_distinct("path").alias("n"))
-    summary = per_table.agg(
-        F.count(F.lit(1)).alias("tables"),
-        F.sort_array(F.collect_list(F.when(F.col("n") > 1, F.col("table_name"))))
-        .alias("clashes")).first()
-    if summary.tables == 0:
+    exports: dict[str, list[Entry]] = {}  # one file, or the parts of one folder
+    names: dict[str, str] = {}
+    for entry in _files_below(spark, root) if recursive else entries(spark, root):
+        if entry.name.endswith(".csv"):
+            parts = [entry] if not entry.is_folder else [
+                part for part in entries(spark, entry.path)
+                if not part.is_folder and not is_hidden(part.name)]
+            if parts:
+                exports[entry.path], names[entry.path] = parts, _table_name(entry.name)
+    if not exports:
         raise FileNotFoundError(f"no CSV export under {root}")
-    if summary.clashes:
-        raise ValueError(f"several exports map to one table: {summary.clashes}")
-    return manifest.drop("_export")
-
-
-# A URI's scheme and authority, e.g. 'file:', 'file://', 's3a://bucket'.
-SCHEME_AND_AUTHORITY = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
-
-
-def _strip_scheme(path: str) -> str:
-    return re.sub(SCHEME_AND_AUTHORITY, "", path)
+    clashes = sorted(name for name, times in Counter(names.values()).items() if times > 1)
+    if clashes:
+        raise ValueError(f"several exports map to one table: {clashes}")
+    return spark.createDataFrame(
+        [(part.name, part.path, part.size, names[export])
+         for export, parts in exports.items() for part in parts],
+        "file_name string, path string, size_bytes bigint, table_name string")
 
 
 def export_locations(manifest: DataFrame) -> dict[str, list[str]]:
@@ -147,21 +123,18 @@ def read_text_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(paths)
 
 
-def write_table(df: DataFrame, target: str, format: str = "parquet", mode: str = "overwrite",
-                table: bool = False, **options: str) -> int:
-    """Write ``df`` to a path (or a catalog table when ``table``); returns rows.
+def write_table(df: DataFrame, target: str, format: str = "parquet", table: bool = False,
+                **options: str) -> int:
+    """Replace the stored table at a path (or a catalog table); returns its rows.
 
-    ``overwrite`` replaces the rows and the schema.  The input is evaluated
-    once; the count is read back from the written table (from the file
-    footers for Parquet).
+    Rows and schema are replaced.  The input is evaluated once; the count is
+    read back from the written table.  A failed write to a path leaves the old
+    table; one to a catalog table may not, as the catalog drops it first.
     """
-    writer = df.write.format(format).mode(mode).options(**options)
-    spark = df.sparkSession
     if table:
-        writer.saveAsTable(target)
-        return spark.table(target).count()
-    writer.save(target)
-    return spark.read.format(format).options(**options).load(target).count()
+        df.write.format(format).mode("overwrite").options(**options).saveAsTable(target)
+        return df.sparkSession.table(target).count()
+    return replace_table(df, target, format, **options)
 
 
 def land_snapshot(spark: SparkSession, manifest: DataFrame, lake_root: str,
@@ -209,7 +182,7 @@ def load_raw(spark: SparkSession, manifest: DataFrame, raw_root: str,
         name, paths = item
         schema = schemas.get(name.lower())
         if lake_root is not None:
-            text = spark.read.parquet(f"{lake_root.rstrip('/')}/{name}")
+            text = read_table(spark, f"{lake_root.rstrip('/')}/{name}")
             df = _cast_to(text, schema) if schema is not None else text
         else:
             df = read_csv(spark, paths, schema, multi_line=name.lower() not in ONE_LINE_PER_ROW)
@@ -226,7 +199,7 @@ def load_raw(spark: SparkSession, manifest: DataFrame, raw_root: str,
 
 def raw_sources(spark: SparkSession, raw_root: str, names) -> dict[str, DataFrame]:
     """The raw tables under ``raw_root`` by lower-case name, read lazily."""
-    return {n.lower(): spark.read.parquet(f"{raw_root.rstrip('/')}/{n.upper()}") for n in names}
+    return {n.lower(): read_table(spark, f"{raw_root.rstrip('/')}/{n.upper()}") for n in names}
 
 
 def ingestion_summary(manifest: DataFrame) -> DataFrame:

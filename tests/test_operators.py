@@ -94,11 +94,11 @@ def test_changed_types_are_rejected(spark, tmp_path):
 def test_merge_replaces_keeps_and_inserts(spark, tmp_path):
     path, schema = str(tmp_path / "current"), "order_id string, status string"
     merge_by_key(spark, spark.createDataFrame([("o1", "a"), ("o2", "a")], schema), path,
-                 "order_id", str(tmp_path / "s1"))
+                 "order_id")
     update = spark.createDataFrame([("o2", "b"), ("o3", "a")], schema)
-    merge_by_key(spark, update, path, "order_id", str(tmp_path / "s2"))
-    merge_by_key(spark, update, path, "order_id", str(tmp_path / "s3"))
-    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [
+    merge_by_key(spark, update, path, "order_id")
+    merge_by_key(spark, update, path, "order_id")
+    assert sorted(tuple(r) for r in read_table(spark, path).collect()) == [
         ("o1", "a"), ("o2", "b"), ("o3", "a")]
 
 
@@ -210,13 +210,13 @@ def test_translation_lookup_is_broadcast_and_filters_reach_the_scan(spark, sf_sm
 
 
 def test_incremental_load_reads_only_the_months_it_brings(spark, sf_small, tmp_path):
-    from martlet.plans.materialize import PARTITION_COLUMN
+    from martlet.sources.storage import PARTITION_COLUMN, read_stored
     from martlet.sources.exports import read_export
 
     orders = read_export(spark, sf_small, "shop_orders")
     path = str(tmp_path / "dim_orders")
     append_new(spark, dim_orders(orders), path, "order_sk", month_of="order_purchase_timestamp")
-    months = spark.read.parquet(path).select(PARTITION_COLUMN).distinct().count()
+    months = read_stored(spark, path).select(PARTITION_COLUMN).distinct().count()
     late = orders.where(F.col("order_purchase_timestamp") >= "2018-08-01")
     batch_months = late.select(F.trunc("order_purchase_timestamp", "month")).distinct().count()
     assert 0 < batch_months < months

@@ -101,3 +101,25 @@ def test_dedup_exports_round_trip(spark, odd, tmp_path):
         assert (r.rows_in, r.rows_out, r.removed) == (n_in, n_out, n_in - n_out)
         written = spark.read.parquet(str(tmp_path / name))
         assert written.count() == n_out and written.distinct().count() == n_out
+
+
+def test_profile_of_an_empty_table_names_its_columns(spark):
+    rows = q.column_profile("t", spark.createDataFrame([], "a int, b string")).collect()
+    assert sorted(tuple(r) for r in rows) == [("t", "a", 0, 0, 0, None, None),
+                                              ("t", "b", 0, 0, 0, None, None)]
+
+
+def test_null_thresholds_and_misdeclared_checks(spark):
+    tables = {"t": spark.createDataFrame([(1,), (None,)], "a int"),
+              "none": spark.createDataFrame([], "a int")}
+    checks = [Check("t", "not_mostly_null", ("a",), 0.5), Check("t", "not_mostly_null", ("a",), 0.4),
+              Check("none", "not_mostly_null", ("a",), 0.0), Check("t", "not_null", ("a",))]
+    got = {(r.model, r.max_fraction): (r.failures, r.passed)
+           for r in run_checks(spark, tables, checks).collect()}
+    assert got == {("t", 0.5): (1, True), ("t", 0.4): (1, False), ("none", 0.0): (0, True),
+                   ("t", None): (1, False)}
+    for wrong in (Check("t", "not_mostly_null", ("a",)), Check("t", "even", ("a",))):
+        with pytest.raises(ValueError):
+            run_checks(spark, tables, [wrong])
+    with pytest.raises(KeyError):
+        run_checks(spark, tables, [Check("t", "unique", ("b",))])
