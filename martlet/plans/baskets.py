@@ -22,14 +22,19 @@ def basket_product_pairs(items: DataFrame, min_orders: int = 2) -> DataFrame:
     both are pruned before the self-join on order_id.  Pair counts are
     combined map-side; the per-product basket counts are joined back on the
     surviving pairs only.
+
+    Counts and pruned baskets are checkpointed before they are joined: Spark
+    splits a hot product or a giant order only where both sides of a join are
+    shuffled for it, which a side just grouped by the join key is not.
     """
+    checkpoint_root(items.sparkSession)
     b = baskets(items)
-    per_product = b.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    per_product = b.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     frequent = per_product.where(F.col("n") >= min_orders).select("product_id")
     kept = b.join(frequent, "product_id", "left_semi")
     useful = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("k")) \
-        .where(F.col("k") >= 2).select("order_id")
-    kept = kept.join(useful, "order_id", "left_semi")
+        .where(F.col("k") >= 2).select("order_id").checkpoint()
+    kept = kept.join(useful, "order_id", "left_semi").checkpoint()
     left = kept.select("order_id", F.col("product_id").alias("product_a"))
     right = kept.select("order_id", F.col("product_id").alias("product_b"))
     pairs = (left.join(right, "order_id").where(F.col("product_a") < F.col("product_b"))
@@ -51,7 +56,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbour."""
     d = _both_ways(edges)
-    low = d.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    low = d.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
     return (d.join(low, "u").where(F.col("v") > F.col("u"))
             .select(F.col("v").alias("a"), F.col("m").alias("b")).distinct())
 
@@ -59,7 +64,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     d = _both_ways(edges).where(F.col("v") < F.col("u"))
-    low = d.groupBy("u").agg(F.min("v").alias("m"))
+    low = d.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
     star = d.join(low, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
     own = low.select(F.col("u").alias("a"), F.col("m").alias("b"))
     return star.unionByName(own).where(F.col("a") != F.col("b")).distinct()
@@ -73,13 +78,13 @@ def copurchase_components(spark: SparkSession, items: DataFrame) -> DataFrame:
     connectivity.  Alternating large-star and small-star rounds then shrink
     every component to a star around its smallest product_id; they need
     O(log n) rounds rather than one per hop of the graph's diameter.  Every
-    step is a grouped minimum and a join, so a hot product never lands whole
-    in one task, and each round's edges are checkpointed into the shared
-    checkpoint folder to cut the lineage.
+    step is a grouped minimum and a join.  The minimums are checkpointed, so
+    that Spark can split the join on a hot product, and so are each round's
+    edges, to cut the lineage.
     """
     checkpoint_root(spark)
     b = baskets(items)
-    hub = b.groupBy("order_id").agg(F.min("product_id").alias("hub"))
+    hub = b.groupBy("order_id").agg(F.min("product_id").alias("hub")).checkpoint()
     edges = (b.join(hub, "order_id").where(F.col("product_id") != F.col("hub"))
              .select(F.col("product_id").alias("a"), F.col("hub").alias("b"))
              .distinct().checkpoint())

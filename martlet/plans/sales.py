@@ -244,20 +244,25 @@ def price_outliers_by_category(items: DataFrame, products: DataFrame, z_limit: f
 
 
 def seller_concentration_monthly(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each month's top seller and the line share of the top one and top ten."""
+    """Each month's top seller and the line share of the top one and top ten.
+
+    Only the leaders are ranked: Spark keeps ten sellers a month in each task
+    before it gathers a month, so no task sorts all sellers of one.
+    """
     per = (_lines_with_order(items, orders)
            .groupBy(month_of("order_purchase_timestamp").alias("month"), "seller_id")
            .agg(F.count(F.lit(1)).alias("n")))
-    ranked = per.withColumn("_r", F.row_number().over(
-        Window.partitionBy("month").orderBy(F.col("n").desc(), F.col("seller_id").asc())))
-    agg = ranked.groupBy("month").agg(
-        F.sum("n").alias("lines"), F.count(F.lit(1)).alias("sellers"),
-        F.min_by("seller_id", F.col("_r")).alias("top_seller"),
-        F.sum(F.when(F.col("_r") == 1, F.col("n"))).alias("_top1"),
-        F.sum(F.when(F.col("_r") <= 10, F.col("n"))).alias("_top10"))
-    return agg.select("month", "lines", "sellers", "top_seller",
-                      (F.col("_top1") / F.col("lines")).alias("top1_share"),
-                      (F.col("_top10") / F.col("lines")).alias("top10_share"))
+    totals = per.groupBy("month").agg(F.sum("n").alias("lines"),
+                                      F.count(F.lit(1)).alias("sellers"))
+    place = Window.partitionBy("month").orderBy(F.col("n").desc(), F.col("seller_id").asc())
+    leaders = (per.withColumn("_r", F.row_number().over(place)).where(F.col("_r") <= 10)
+               .groupBy(F.col("month").alias("_month"))
+               .agg(F.min_by("seller_id", F.col("_r")).alias("top_seller"),
+                    F.max("n").alias("_top1"), F.sum("n").alias("_top10")))
+    return totals.join(leaders, F.col("month").eqNullSafe(F.col("_month"))).select(
+        "month", "lines", "sellers", "top_seller",
+        (F.col("_top1") / F.col("lines")).alias("top1_share"),
+        (F.col("_top10") / F.col("lines")).alias("top10_share"))
 
 
 def repeat_buyer_orders(orders: DataFrame, customers: DataFrame,

@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from martlet.plans import approx as a
 from martlet.plans import baskets as b
@@ -166,3 +167,34 @@ def test_components_on_long_made_up_chain(spark):
     got = {r.product_id: (r.component, r.size)
            for r in b.copurchase_components(spark, items).collect()}
     assert got == expected
+
+
+def test_joins_on_a_hot_product_are_split(spark, monkeypatch):
+    # Made-up lines: every order holds the hot product and one of 997 others.
+    items = (spark.range(0, 100_000, 1, 8)
+             .select(F.sha2(F.col("id").cast("string"), 256).alias("order_id"),
+                     F.explode(F.array(F.lit("hot"), (F.col("id") % 997).cast("string")))
+                     .alias("product_id")))
+    low = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+           "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+           "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+           "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "200k",
+           "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    plans = []
+    checkpoint = type(items).checkpoint
+
+    def noted(frame, *args, **options):
+        made = checkpoint(frame, *args, **options)
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return made
+
+    monkeypatch.setattr(type(items), "checkpoint", noted)
+    before = {name: spark.conf.get(name, None) for name in low}
+    try:
+        for name, value in low.items():
+            spark.conf.set(name, value)
+        assert b.basket_product_pairs(items).count() == 997
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert any("SortMergeJoin(skew=true) [product_id" in plan for plan in plans)
