@@ -297,10 +297,12 @@ def link_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
                   .select("set_id", "first.*", "size", "sketch"), "shingle-sets")
 
     # Sets that share a key meet at the smallest of them, never all with all.
-    same_key = Window.partitionBy("key")
+    # Copies in several tasks send a key once each: such repeats follow each other.
+    same_key = Window.partitionBy("key").orderBy("set_id")
     meetings = stored(made.select(F.explode("keys").alias("key"), "set_id")
                       .withColumn("hub", F.min("set_id").over(same_key))
-                      .where("set_id != hub"), "meetings")
+                      .withColumn("before", F.lag("set_id").over(same_key))
+                      .where("set_id != hub and set_id != before").drop("before"), "meetings")
     pairs = meetings.select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
     involved = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
     texts = stored(

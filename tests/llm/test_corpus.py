@@ -53,6 +53,21 @@ def test_near_duplicates_match_brute_force(spark, n, percent):
     assert kept.columns == documents.columns
 
 
+def test_near_duplicates_with_copies_in_several_partitions(spark):
+    """Two linked sets, each there twice, and a third that is just too unlike both."""
+    texts = {}
+    for family in range(60):
+        common = " ".join(f"f{family}w{n}" for n in range(8))
+        for own in ("a", "b", "c d"):
+            texts[len(texts)] = common + "".join(f" f{family}{word}" for word in own.split())
+    texts |= {1000 + doc_id: text for doc_id, text in texts.items()}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert documents.rdd.getNumPartitions() > 1
+    found = ngram_join.link_documents(documents, n=1, percent=80).collect()
+    want = plain_components({d: shingles(text, 1) for d, text in texts.items()}, 80)
+    assert {r["doc_id"]: r["component_id"] for r in found} == want
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert ngram_join.link_documents(empty).count() == 0
