@@ -17,6 +17,7 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from martlet.llm.rows import map_columns, read_table, stored
 
@@ -51,6 +52,23 @@ def encoding_of(definition: str) -> tiktoken.Encoding:
                              special_tokens=special)
 
 
+@cache
+def plain_tokenizer(definition: str) -> Tokenizer:
+    return Tokenizer.from_str(definition)
+
+
+def token_ids(text: str, definition: str) -> np.ndarray:
+    """The text's token ids.
+
+    tiktoken gives up on runs of about a million white-space characters.  Texts
+    that hold one go through the slower tokenizers library, which has no such limit.
+    """
+    try:
+        return encoding_of(definition).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(plain_tokenizer(definition).encode(text, add_special_tokens=False).ids)
+
+
 def first_fit_decreasing(sizes: list[int], capacity: int) -> tuple[list[int], list[int]]:
     """The bin and the offset in it of each item."""
     leaves = 1 << max(0, len(sizes) - 1).bit_length()
@@ -78,9 +96,8 @@ def cut_documents(documents: DataFrame, tokenizer_file: str,
 
     def cut(ids: list, texts: list) -> dict:
         made = {name: [] for name in ("doc_id", "start", "length", "ids_crc32", "doc_tokens")}
-        encoding = encoding_of(definition.value)
         for doc_id, text in zip(ids, texts, strict=True):
-            tokens = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"),
+            tokens = np.append(token_ids(text or "", definition.value),
                                END_OF_DOCUMENT).astype("<u4")
             for start in range(0, len(tokens), capacity):
                 piece = tokens[start:start + capacity]
