@@ -25,8 +25,11 @@ PARTS = 16
 #: Share of the true neighbours that the parts a query visits shall hold.
 RECALL = 0.95
 GRAPH_NEIGHBOURS = 10
-#: Indexed vectors in a block, on average; a large part has several blocks.
+#: Vectors in a block, on average; a large part has several blocks of indexed
+#: vectors and several of queries.
 BLOCK = 20_000
+#: Queries that are compared with a block at a time.
+QUERIES_AT_ONCE = 256
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -184,16 +187,41 @@ def best_in_block(queries: np.ndarray, vectors: np.ndarray, ids: list[list[int]]
     a time in one order, so equal vectors get equal cosines wherever they lie.
     """
     lengths = np.sqrt((vectors * vectors).sum(axis=1))
-    rough = unit(queries) @ (vectors / lengths[:, None]).T
+    units = (vectors / lengths[:, None]).T
     top = min(k, len(vectors))
-    least = np.partition(rough, len(vectors) - top, axis=1)[:, len(vectors) - top] - 1e-9
-    for row, query in enumerate(queries):
-        near = np.flatnonzero(rough[row] >= least[row])
-        exact = (vectors[near] * query).sum(axis=1) \
-            / (lengths[near] * np.sqrt((query * query).sum()))
-        found = sorted((-score, vec_id) for score, at in zip(exact.tolist(), near, strict=True)
-                       for vec_id in ids[at])
-        yield from ((row, vec_id, -score) for score, vec_id in found[:k])
+    for first in range(0, len(queries), QUERIES_AT_ONCE):
+        some = queries[first:first + QUERIES_AT_ONCE]
+        rough = unit(some) @ units
+        least = np.partition(rough, len(vectors) - top, axis=1)[:, len(vectors) - top] - 1e-9
+        for row, query in enumerate(some):
+            near = np.flatnonzero(rough[row] >= least[row])
+            exact = (vectors[near] * query).sum(axis=1) \
+                / (lengths[near] * np.sqrt((query * query).sum()))
+            found = sorted((-score, vec_id) for score, at in zip(exact.tolist(), near, strict=True)
+                           for vec_id in ids[at])
+            yield from ((first + row, vec_id, -score) for score, vec_id in found[:k])
+
+
+def in_blocks(visits: DataFrame, index: DataFrame,
+              size: int = BLOCK) -> tuple[DataFrame, DataFrame]:
+    """Both tables with ``block`` and ``query_block`` beside their ``part``.
+
+    Each query of a part meets each indexed vector of it in one pair of blocks,
+    and a pair holds about ``size`` rows of either table at most.
+    """
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("part").agg(F.ceil(F.count("*") / size).alias(name))
+
+    # One row per part.
+    counts = F.broadcast(blocks(index, "blocks").join(blocks(visits, "query_blocks"), "part"))
+
+    def placed(rows: DataFrame, own: str, own_count: str, other: str, other_count: str) -> DataFrame:
+        every = F.sequence(F.lit(0).cast("long"), F.col(other_count) - 1)
+        return (rows.join(counts, "part").withColumn(own, F.pmod("vector_id", own_count))
+                .withColumn(other, F.explode(every)).drop("blocks", "query_blocks"))
+
+    return (placed(visits, "query_block", "query_blocks", "block", "blocks"),
+            placed(index, "block", "blocks", "query_block", "query_blocks"))
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5,
@@ -215,14 +243,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5,
     # One more than k, as a query may find itself.
     index = stored(routed(distinct_vectors(rows, k + 1), router, 1), "index")
     asked = rows.where(is_query).withColumn("vector_id", F.xxhash64("embedding"))
-    visits = routed(asked.groupBy("vector_id").agg(F.first("embedding").alias("embedding")),
-                    router, probes)
-    blocks = (index.groupBy("part").count()
-              .select("part", F.ceil(F.col("count") / BLOCK).alias("blocks")))
-    blocks = F.broadcast(blocks)  # one row per part
-    index = index.join(blocks, "part").withColumn("block", F.pmod("vector_id", "blocks"))
-    visits = visits.join(blocks, "part").withColumn(
-        "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    visits = stored(routed(asked.groupBy("vector_id").agg(F.first("embedding").alias("embedding")),
+                           router, probes), "visits")
+    visits, index = in_blocks(visits, index)
 
     def search(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         found = [] if queries.empty or block.empty else list(best_in_block(
@@ -232,8 +255,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5,
                              "vec_id": [vec_id for _, vec_id, _ in found],
                              "score": [score for _, _, score in found]})
 
-    found = (visits.select("part", "block", "vector_id", "embedding").groupBy("part", "block")
-             .cogroup(index.select("part", "block", "embedding", "ids").groupBy("part", "block"))
+    pair = ["part", "block", "query_block"]
+    found = (visits.select(*pair, "vector_id", "embedding").groupBy(*pair)
+             .cogroup(index.select(*pair, "embedding", "ids").groupBy(*pair))
              .applyInPandas(search, "vector_id long, vec_id long, score double"))
     by_vector = Window.partitionBy("vector_id").orderBy(F.desc("score"), "vec_id")
     found = (found.withColumn("place", F.row_number().over(by_vector))

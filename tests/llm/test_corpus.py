@@ -1,6 +1,7 @@
 """Operators that relate documents to each other, against brute force."""
 
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -121,6 +122,29 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     assert neighbours.nearest(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_blocks_bound_queries_and_vectors(spark):
+    """Every query meets every vector of its part once, in groups of bounded size."""
+    index = spark.range(600).select(F.xxhash64("id").alias("vector_id"), (F.col("id") % 2).alias("part"))
+    visits = index.unionByName(index.withColumn("part", 1 - F.col("part")))
+    pair = ["part", "block", "query_block"]
+    queries, vectors = neighbours.in_blocks(visits, index, size=100)
+    for side in (queries, vectors):
+        assert side.groupBy(*pair).count().agg(F.max("count")).first()[0] < 150
+    met = queries.withColumnRenamed("vector_id", "query").join(vectors, pair)
+    assert met.count() == met.select("query", "vector_id").distinct().count() == 600 * 600
+
+
+def test_many_queries_need_little_memory():
+    rng = np.random.default_rng(2)
+    queries, vectors = rng.normal(size=(3000, 4)), rng.normal(size=(10_000, 4))
+    tracemalloc.start()
+    found = list(neighbours.best_in_block(queries, vectors, [[n] for n in range(10_000)], 1))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [row for row, _, _ in found] == list(range(3000))
+    assert peak < 3000 * 10_000 * 8 / 2
+
+
 def test_mixture_meets_its_targets(spark):
     kinds = {"good": "calm clear prose", "toxic": "rude nasty words", "poor": "buy click now"}
     rows = [(n, f"{kinds[k]} number{n} " * 5) for n in range(600)
