@@ -28,6 +28,9 @@ KINDS = ("assign", "access", "hex", "random")
 #: Shortest run that the tests can judge.
 MIN_RUN = 16
 RUN = re.compile(r"[A-Za-z0-9+/_-]{%d,}" % MIN_RUN)
+#: What may part a run into pieces, with a secret in one of them: paths first,
+#: whose pieces may be in the URL-safe encoding, then names around base64.
+SEPARATORS = (re.compile("[^/+]+"), re.compile("[^_-]+"), re.compile("[^/+_-]+"))
 #: Encodings by the characters they use, narrowest first.  Their runs mix
 #: letters and digits; runs of one kind alone are words or numbers.
 ENCODINGS = (
@@ -116,12 +119,23 @@ def step_of(p: float) -> int:
     return min(LAST_STEP, int(-STEPS * math.log10(p))) if p > 0 else LAST_STEP
 
 
+def pieces(run: str) -> dict[tuple[int, int], None]:
+    """(start, end) of the run and of its pieces between separators, whole first."""
+    found = {(0, len(run)): None}
+    if not run.isalnum():
+        for separator in SEPARATORS:
+            found |= {m.span(): None for m in separator.finditer(run) if len(m[0]) >= MIN_RUN}
+    return found
+
+
 def judged_runs(text: str) -> Iterator[tuple[int, int, int, int]]:
-    """(start, end, length band, step) of each run that has an encoding."""
+    """(start, end, length band, step) of each run or piece that has an encoding."""
     for match in RUN.finditer(text):
-        p = randomness(match[0])
-        if p is not None:
-            yield match.start(), match.end(), length_band(match[0]), step_of(p)
+        for start, end in pieces(match[0]):
+            run = match[0][start:end]
+            p = randomness(run)
+            if p is not None:
+                yield match.start() + start, match.start() + end, length_band(run), step_of(p)
 
 
 def first_dismissed(counts: Counter, rate: float = FALSE_DISMISSALS) -> int:
@@ -170,11 +184,20 @@ def named_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def find_spans(text: str, dismissed: dict[int, int]) -> tuple[list, list]:
-    """The spans of the fixed patterns, and these with the random runs elsewhere."""
+    """The spans of the fixed patterns, and these with the random runs elsewhere.
+
+    Random pieces of a run that overlap make one span.
+    """
     named = named_spans(text)
-    more = [(start, 3, end) for start, end, band, step in judged_runs(text)
-            if step < dismissed.get(band, LAST_STEP + 1)
-            and not any(start < stop and begin < end for begin, _, stop in named)]
+    found = sorted((start, end) for start, end, band, step in judged_runs(text)
+                   if step < dismissed.get(band, LAST_STEP + 1)
+                   and not any(start < stop and begin < end for begin, _, stop in named))
+    more: list[tuple[int, int, int]] = []
+    for start, end in found:
+        if more and start < more[-1][2]:
+            start, _, last = more.pop()
+            end = max(end, last)
+        more.append((start, 3, end))
     return named, sorted(named + more)
 
 
