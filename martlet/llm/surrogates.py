@@ -2,8 +2,8 @@
 
 E-mail addresses, phone, card and IP numbers and titled names are replaced by
 stand-ins drawn with a secret key.  One original always gets one stand-in, in
-every document, and two originals never share one.  All steps are DataFrame
-operations.
+every document and however it is spelt, and two originals never share one.  All
+steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from martlet.llm.rows import read_table, stored
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 IPV4 = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)"
 PHONE = r"(?<![\w+])\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,3}(?!\d)"
+# Country codes, which stand-ins keep.
+PREFIX = (r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})")
 CARD = r"(?<![\w-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])"
 # Titles tell the gender; a name follows in capitalised words.
 MALE_TITLES = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Г-н")
@@ -73,57 +75,121 @@ def with_check_digit(number: Column) -> Column:
     return F.concat(F.regexp_replace(number, "[0-9]$", ""), F.pmod(-rest, F.lit(10)).cast("string"))
 
 
-def stand_in(original: Column, attempt: Column, key: str) -> Column:
-    """The ``attempt``-th stand-in of an entity, of its kind, gender, script and form."""
-    digest = F.sha2(F.concat_ws("\x1f", F.lit(key), attempt.cast("string"), original), 256)
-    title = F.regexp_extract(original, r"^([\p{L}-]+\.?) ", 1)
-    female = F.regexp_replace(title, r"\.$", "").isin(*FEMALE_TITLES)
-    cyrillic = original.rlike(r" \p{IsCyrillic}")
-    first = F.when(cyrillic & female, pick(FEMALE_CYRILLIC, digest, 1)) \
-        .when(cyrillic, pick(MALE_CYRILLIC, digest, 1)) \
-        .when(female, pick(FEMALE_LATIN, digest, 1)).otherwise(pick(MALE_LATIN, digest, 1))
-    family = F.initcap(F.when(cyrillic, F.concat(*(pick(CYRILLIC_SYLLABLES, digest, at)
-                                                   for at in range(2, 8))))
-                       .otherwise(F.concat(*(pick(LATIN_SYLLABLES, digest, at)
-                                             for at in range(2, 8)))))
-    # A lone name after a title is a family name.
-    name = F.concat_ws(" ", title, F.when(original.rlike(r" .* "), first), family)
+def parts_of(original: Column) -> Column:
+    """The (kind, scope, value) that an entity's stand-in is drawn from, in order.
+
+    All spellings of an entity have the same parts: addresses in lower case,
+    numbers without separators.  A name's family name is a part of its own;
+    first names are told apart within their family.
+    """
+    def part(kind: Column, value: Column, scope: Column) -> Column:
+        return F.struct(kind.alias("kind"), scope.alias("scope"), value.alias("value"))
+
+    def single(kind: str | Column, value: Column) -> Column:
+        return F.array(part(F.lit(kind), value, F.lit("")))
+
+    words = F.split(original, " ")
+    title = F.regexp_replace(words[0], r"\.$", "")
+    gender = F.when(title.isin(*FEMALE_TITLES), "woman").otherwise("man")
+    family = F.element_at(words, -1)
+    first = F.slice(words, F.lit(2), F.greatest(F.size(words) - 2, F.lit(0)))
+    digits = F.regexp_replace(original, "[^0-9]", "")
+    return (F.when(original.contains("@"), single("email", F.lower(original)))
+            .when(original.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), single("address", original))
+            .when(original.startswith("+"), single("phone", F.concat(F.lit("+"), digits)))
+            .when(original.rlike("^[0-9]"), single("card", digits))
+            # A lone name after a title is a family name.
+            .otherwise(F.concat(F.transform(first, lambda word: part(gender, word, family)),
+                                single("family", family))))
+
+
+def stand_in(attempt: Column, key: str) -> Column:
+    """The ``attempt``-th stand-in of a part (kind, scope, value), of its kind and script.
+
+    Names get longer with each attempt, so that a free one is soon found.
+    """
+    kind, value = F.col("kind"), F.col("value")
+    digest = F.sha2(F.concat_ws("\x1f", F.lit(key), attempt.cast("string"), "kind", "scope", "value"), 256)
+    cyrillic = value.rlike(r"\p{IsCyrillic}")
+
+    def first(latin: tuple[str, ...], other: tuple[str, ...]) -> Column:
+        return F.concat_ws("-", *(F.when(attempt >= at, F.when(cyrillic, pick(other, digest, at + 1))
+                                         .otherwise(pick(latin, digest, at + 1))) for at in range(6)))
+
+    family = F.initcap(F.concat_ws("", *(
+        F.when(attempt >= at - 6, F.when(cyrillic, pick(CYRILLIC_SYLLABLES, digest, at + 1))
+               .otherwise(pick(LATIN_SYLLABLES, digest, at + 1))) for at in range(1, 10))))
     octets = F.concat_ws(".", *((F.conv(F.substring(digest, at, 2), 16, 10).cast("int") % 223 + 1)
                                 .cast("string") for at in (1, 3, 5, 7)))
-    email = F.concat(same_form(F.substring_index(original, "@", 1), digest), F.lit("@"),
+    email = F.concat(same_form(F.substring_index(value, "@", 1), digest), F.lit("@"),
                      F.substring(digest, 50, 8), F.lit(".example.net"))
+    prefix = F.regexp_extract(value, PREFIX, 0)
+    number = same_form(F.regexp_replace(value, PREFIX, ""), digest)
+    return (F.when(kind == "email", email).when(kind == "address", octets)
+            .when(kind == "phone", F.concat(prefix, number))
+            .when(kind == "card", with_check_digit(number))
+            .when(kind == "woman", first(FEMALE_LATIN, FEMALE_CYRILLIC))
+            .when(kind == "man", first(MALE_LATIN, MALE_CYRILLIC)).otherwise(family))
+
+
+def spelt_like(original: Column, new: Column) -> Column:
+    """The stand-ins ``new`` of an entity's parts, in the form that it has in the text."""
+    one = new[0]
+    digits = F.regexp_replace(one, "[^0-9]", "")
+
+    def count(text: Column) -> Column:
+        return F.length(F.regexp_replace(text, "[^0-9]", ""))
+
+    def in_case(char: Column, at: Column) -> Column:
+        letter = F.substr(one, at + 1, F.lit(1))
+        return F.when(char.rlike("[A-Z]"), F.upper(letter)).otherwise(letter)
+
+    def digit(char: Column, at: Column) -> Column:
+        return F.when(char.rlike("[0-9]"), F.substr(
+            digits, count(F.substr(original, F.lit(1), at + 1)), F.lit(1))).otherwise(char)
+
+    email = F.concat(F.array_join(F.transform(F.split(F.substring_index(original, "@", 1), ""), in_case), ""),
+                     F.lit("@"), F.substring_index(one, "@", -1))
+    number = F.concat(F.array_join(F.transform(F.split(original, ""), digit), ""),
+                      F.substr(digits, count(original) + 1))
     return (F.when(original.contains("@"), email)
-            .when(original.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), octets)
-            .when(original.startswith("+"), F.concat(
-                F.regexp_extract(original, r"^\+\d{1,3}", 0),
-                same_form(F.regexp_replace(original, r"^\+\d{1,3}", ""), digest)))
-            .when(original.rlike("^[0-9]"), with_check_digit(same_form(original, digest)))
-            .otherwise(name))
+            .when(original.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), one)
+            .when(original.rlike("^[+(0-9]"), number)
+            .otherwise(F.concat_ws(" ", F.substring_index(original, " ", 1), new)))
 
 
-def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """(original, surrogate) for each distinct ``original``, all surrogates distinct.
+def draw_stand_ins(parts: DataFrame, key: str) -> DataFrame:
+    """Each distinct (kind, scope, value) with its ``surrogate``, distinct in its scope.
 
-    If several originals draw one stand-in, or one draws another original, all
-    but the first by order draw again.  Such groups are small: they arise by
-    chance.
+    If several parts draw one stand-in, or one draws another's value, all but
+    the first by order draw again.  Such groups are small: they arise by chance.
     """
-    drawn = stored(entities.select("original").distinct()
-                   .withColumn("attempt", F.lit(0))
-                   .withColumn("surrogate", stand_in(F.col("original"), F.col("attempt"), key)),
-                   "surrogates")
+    part = ["kind", "scope", "value"]
+    drawn = stored(parts.select(*part).distinct().withColumn("attempt", F.lit(0))
+                   .withColumn("surrogate", stand_in(F.col("attempt"), key)), "surrogates")
     while True:
-        same = Window.partitionBy("surrogate").orderBy("attempt", "original")
-        taken = drawn.select(F.col("original").alias("surrogate"), F.lit(True).alias("taken"))
+        same = Window.partitionBy("scope", "surrogate").orderBy("attempt", "kind", "value")
+        taken = drawn.select("scope", F.col("value").alias("surrogate"), F.lit(True).alias("taken")).distinct()
         checked = (drawn.withColumn("place", F.row_number().over(same))
-                   .join(taken, "surrogate", "left")
+                   .join(taken, ["scope", "surrogate"], "left")
                    .withColumn("again", (F.col("place") > 1) | F.col("taken").isNotNull()))
-        again = stored(checked.where("again").select("original", F.col("attempt") + 1), "clashes")
+        again = stored(checked.where("again").select(*part, (F.col("attempt") + 1).alias("attempt")),
+                       "clashes")
         if not again.limit(1).count():
-            return drawn.select("original", "surrogate")
-        redrawn = again.toDF("original", "attempt").withColumn(
-            "surrogate", stand_in(F.col("original"), F.col("attempt"), key))
-        drawn = stored(drawn.join(again, "original", "left_anti").unionByName(redrawn), "surrogates")
+            return drawn.select(*part, "surrogate")
+        redrawn = again.withColumn("surrogate", stand_in(F.col("attempt"), key))
+        drawn = stored(drawn.join(again, part, "left_anti").unionByName(redrawn), "surrogates")
+
+
+def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:
+    """(original, surrogate) for each distinct ``original``."""
+    parts = (entities.select("original").distinct()
+             .select("original", F.posexplode(parts_of(F.col("original"))).alias("at", "part"))
+             .select("original", "at", "part.*"))
+    new = F.sort_array(F.collect_list(F.struct("at", "surrogate")))["surrogate"]
+    return (parts.join(draw_stand_ins(parts, key), ["kind", "scope", "value"])
+            .groupBy("original").agg(new.alias("new"))
+            .select("original", spelt_like(F.col("original"), F.col("new")).alias("surrogate")))
 
 
 def may_hold_some(text: Column) -> Column:

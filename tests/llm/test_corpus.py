@@ -164,6 +164,22 @@ def test_mixture_meets_its_targets(spark):
     assert mixing.mixed_documents(documents.limit(0), domains.limit(0)).count() == 0
 
 
+def test_surrogates_follow_an_entity_through_its_spellings(spark):
+    # Made-up personal data.
+    texts = ["Herr Jonas Weber", "Herr Weber", "Herr Paul Weber", "Jo.Web@mail.example.com",
+             "jo.web@MAIL.example.com", "4041 8949 7460 8795", "4041894974608795",
+             "+1 (988) 555-2485", "+19885552485"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    new = [row["text"] for row in surrogates.replace_personal_data(documents, "key").orderBy("doc_id").collect()]
+    assert not set(new) & set(texts)
+    title, first, family = new[0].split(" ")
+    assert new[1] == f"{title} {family}" and new[2].split(" ")[::2] == [title, family]
+    assert new[2].split(" ")[1] != first
+    assert new[3] != new[4] and new[3].lower() == new[4]
+    assert new[5].replace(" ", "") == new[6] and [len(w) for w in new[5].split(" ")] == [4] * 4
+    assert new[7].startswith("+1 (") and "+" + "".join(filter(str.isdigit, new[7])) == new[8]
+
+
 def test_surrogates(spark):
     # Made-up personal data.
     text = ("Mr. John Smith wrote to Frau Muster, Г-н Иван Петров and Mr. John Smith at "
