@@ -17,7 +17,9 @@ from martlet.llm.rows import read_table, stored
 # back, so that matching takes linear time on any text.
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 IPV4 = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)"
-PHONE = r"(?<![\w+])\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,3}(?!\d)"
+# Signed numbers are shorter or start with a zero.
+PHONE = (r"(?<![\w+])\+(?=[1-9](?:[ ()-]{0,2}\d){7})\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?"
+         r"\d{2,4}(?:[ -]?\d{2,4}){1,3}(?!\d)")
 # Country codes, which stand-ins keep.
 PREFIX = (r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})")
 CARD = r"(?<![\w-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])"
@@ -28,6 +30,9 @@ NAME = (r"(?<![\p{L}-])(?:" + "|".join(MALE_TITLES + FEMALE_TITLES)
         + r")\.? \p{Lu}[\p{Ll}'-]++(?: \p{Lu}[\p{Ll}'-]++){0,2}")
 ENTITY = "|".join((EMAIL, IPV4, PHONE, CARD, NAME))
 
+#: Stand-ins of a number that have its length; later ones grow by a digit each.
+SAME_LENGTH_ATTEMPTS = 4
+
 # First names by gender and script.
 MALE_LATIN = ("Adam", "Bruno", "Carl", "David", "Erik", "Felix", "Hugo", "Jonas", "Leon", "Marc",
               "Oscar", "Paul", "Simon", "Thomas", "Victor", "Walter")
@@ -106,7 +111,8 @@ def parts_of(original: Column) -> Column:
 def stand_in(attempt: Column, key: str) -> Column:
     """The ``attempt``-th stand-in of a part (kind, scope, value), of its kind and script.
 
-    Names get longer with each attempt, so that a free one is soon found.
+    Names get longer with each attempt and numbers after a few, so that a free one
+    is found even where the corpus holds most numbers of a form.
     """
     kind, value = F.col("kind"), F.col("value")
     digest = F.sha2(F.concat_ws("\x1f", F.lit(key), attempt.cast("string"), "kind", "scope", "value"), 256)
@@ -124,7 +130,9 @@ def stand_in(attempt: Column, key: str) -> Column:
     email = F.concat(same_form(F.substring_index(value, "@", 1), digest), F.lit("@"),
                      F.substring(digest, 50, 8), F.lit(".example.net"))
     prefix = F.regexp_extract(value, PREFIX, 0)
-    number = same_form(F.regexp_replace(value, PREFIX, ""), digest)
+    rest = F.regexp_replace(value, PREFIX, "")
+    longer = F.length(rest) + F.greatest(attempt - SAME_LENGTH_ATTEMPTS + 1, F.lit(0))
+    number = same_form(F.rpad(rest, longer, "0"), digest)
     return (F.when(kind == "email", email).when(kind == "address", octets)
             .when(kind == "phone", F.concat(prefix, number))
             .when(kind == "card", with_check_digit(number))

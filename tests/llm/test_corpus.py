@@ -180,6 +180,18 @@ def test_surrogates_follow_an_entity_through_its_spellings(spark):
     assert new[7].startswith("+1 (") and "+" + "".join(filter(str.isdigit, new[7])) == new[8]
 
 
+def test_numbers_of_a_crowded_form_get_stand_ins(spark):
+    """All numbers of a form are taken, so that stand-ins must be longer."""
+    # Made-up numbers.
+    phones = [(f"+49{n:02}",) for n in range(100)]
+    found = surrogates.draw_surrogates(spark.createDataFrame(phones, "original string"), "key").collect()
+    new = {row["surrogate"] for row in found}
+    assert len(new) == len(found) == 100 and not new & {phone for phone, in phones}
+    signed = spark.createDataFrame([(n, f"score +{10000 + n}, +0012345678") for n in range(100)],
+                                   "doc_id long, text string")
+    assert surrogates.replace_personal_data(signed, "key").exceptAll(signed).count() == 0
+
+
 def test_surrogates(spark):
     # Made-up personal data.
     text = ("Mr. John Smith wrote to Frau Muster, Г-н Иван Петров and Mr. John Smith at "
