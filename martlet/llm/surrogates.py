@@ -20,15 +20,21 @@ IPV4 = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)"
 # Signed numbers are shorter or start with a zero.
 PHONE = (r"(?<![\w+])\+(?=[1-9](?:[ ()-]{0,2}\d){7})\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?"
          r"\d{2,4}(?:[ -]?\d{2,4}){1,3}(?!\d)")
-# Country codes, which stand-ins keep.
-PREFIX = (r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})")
+# National numbers: three, three and four digits with separators or a bracket, or
+# a trunk zero before at least eight digits.  Dates are shorter.
+NATIONAL = (r"(?<![\w.,+/(-])(?:(?:1[ .-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}"
+            r"|(?=\(?0[1-9](?:[ )/.-]{0,2}\d){7})(?:\(0\d{1,4}\)[ /-]?\d{2,8}(?:[ -]\d{2,8}){0,3}"
+            r"|0\d(?:[ .-]\d\d){4}|0\d{2,4}[ /-]\d{2,8}(?:[ -]\d{2,8}){0,3}|0\d{9,10}))"
+            r"(?![\w-]|[.,]\d)")
+# Country codes and trunk zeros, which stand-ins keep.
+PREFIX = (r"^0|^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})")
 CARD = r"(?<![\w-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])"
 # Titles tell the gender; a name follows in capitalised words.
 MALE_TITLES = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Г-н")
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Г-жа")
 NAME = (r"(?<![\p{L}-])(?:" + "|".join(MALE_TITLES + FEMALE_TITLES)
         + r")\.? \p{Lu}[\p{Ll}'-]++(?: \p{Lu}[\p{Ll}'-]++){0,2}")
-ENTITY = "|".join((EMAIL, IPV4, PHONE, CARD, NAME))
+ENTITY = "|".join((EMAIL, IPV4, PHONE, CARD, NATIONAL, NAME))
 
 #: Stand-ins of a number that have its length; later ones grow by a digit each.
 SAME_LENGTH_ATTEMPTS = 4
@@ -102,7 +108,8 @@ def parts_of(original: Column) -> Column:
     return (F.when(original.contains("@"), single("email", F.lower(original)))
             .when(original.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), single("address", original))
             .when(original.startswith("+"), single("phone", F.concat(F.lit("+"), digits)))
-            .when(original.rlike("^[0-9]"), single("card", digits))
+            .when(original.rlike("^[(0-9]"),
+                  single(F.when(F.length(digits) < 13, "phone").otherwise("card"), digits))
             # A lone name after a title is a family name.
             .otherwise(F.concat(F.transform(first, lambda word: part(gender, word, family)),
                                 single("family", family))))
@@ -135,7 +142,7 @@ def stand_in(attempt: Column, key: str) -> Column:
     number = same_form(F.rpad(rest, longer, "0"), digest)
     return (F.when(kind == "email", email).when(kind == "address", octets)
             .when(kind == "phone", F.concat(prefix, number))
-            .when(kind == "card", with_check_digit(number))
+            .when(kind == "card", with_check_digit(F.concat(prefix, number)))
             .when(kind == "woman", first(FEMALE_LATIN, FEMALE_CYRILLIC))
             .when(kind == "man", first(MALE_LATIN, MALE_CYRILLIC)).otherwise(family))
 

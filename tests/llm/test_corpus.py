@@ -192,6 +192,23 @@ def test_numbers_of_a_crowded_form_get_stand_ins(spark):
     assert surrogates.replace_personal_data(signed, "key").exceptAll(signed).count() == 0
 
 
+def test_national_phone_numbers(spark):
+    # Made-up numbers.
+    phones = ["(415) 555-0132", "415-555-0132", "415.555.0133", "1-415-555-0134", "0171 2345678",
+              "(030) 1234567", "030/12345679", "020 7946 0958", "01 23 45 67 89", "01712345670"]
+    others = ["2024-01-02", "01.02.2024 12:30", "01-02-2024", "4155550132", "1,234,567.89", "0.1712345678",
+              "100 200 300", "007", "12345", "08:15", "01/02/2024", "2024-01-02 03:04:05"]
+    documents = spark.createDataFrame([(n, f"see {x}, or") for n, x in enumerate(phones + others)],
+                                      "doc_id long, text string")
+    new = [r["text"] for r in surrogates.replace_personal_data(documents, "key").orderBy("doc_id").collect()]
+    assert new[len(phones):] == [f"see {x}, or" for x in others]
+    for phone, text in zip(phones, new):
+        assert phone not in text
+        assert ["9" if c.isdigit() else c for c in text] == ["9" if c.isdigit() else c
+                                                             for c in f"see {phone}, or"]
+    assert "".join(filter(str.isdigit, new[0])) == "".join(filter(str.isdigit, new[1]))
+
+
 def test_surrogates(spark):
     # Made-up personal data.
     text = ("Mr. John Smith wrote to Frau Muster, Г-н Иван Петров and Mr. John Smith at "
