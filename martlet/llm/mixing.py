@@ -8,6 +8,8 @@ All steps are DataFrame operations and Spark ML.
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
@@ -84,6 +86,7 @@ def fit_rates(members: DataFrame, targets: list[float], epochs: float) -> list[l
     ``members`` has ``tokens`` and ``domains`` (probabilities).  Each step needs
     the domains' expected totals alone, which one aggregate sends to the driver;
     a rate is a function of its document's probabilities and the steps so far.
+    Warns if the totals still miss their targets after the last step.
     """
     size = len(targets)
     cross = members.agg(F.sum("tokens"), *(
@@ -95,13 +98,17 @@ def fit_rates(members: DataFrame, targets: list[float], epochs: float) -> list[l
     weights = np.linalg.pinv(curvature, rcond=1e-6)
     wanted = epochs * np.array(targets) / sum(targets)
     gradients: list[list[float]] = []
-    for _ in range(MAX_STEPS):
+    for step in range(MAX_STEPS + 1):
         now = rate(gradients) if gradients else F.lit(1.0)
         totals = members.agg(*(F.sum(F.col("tokens") * now * F.col("domains")[i])
                                for i in range(size))).first()
         off = np.array(totals, float) / cross[0] - wanted
         if np.abs(off).max() < TOLERANCE:
             break
+        if step == MAX_STEPS:
+            warnings.warn(f"domains miss their shares of the tokens by {off.round(4).tolist()}",
+                          RuntimeWarning, stacklevel=2)
+            break
         gradients.append((weights @ off).tolist())
     return gradients
 
@@ -116,22 +123,30 @@ def mixed_documents(documents: DataFrame, domains: DataFrame,
     rounded up or down by a hash of doc_id, so that totals hold on average.
     Null and empty texts have no tokens and do not affect the fit.  Without
     labels of two domains every document counts as the first and is kept at
-    that rate.
+    that rate.  Domains without a labelled document in ``documents`` are left
+    out, and the others share their targets.
     """
     targets = targets or TARGETS
     names = list(targets)
-    model = fit_domains(documents, domains, names)
+    domains = stored(domains.join(documents.select("doc_id").distinct(), "doc_id", "left_semi"),
+                     "labelled")
+    held = {row["domain"] for row in domains.where(F.col("domain").isin(names))
+            .select("domain").distinct().collect()}
+    fitted = [name for name in names if name in held]
+    model = fit_domains(documents, domains, fitted) if len(fitted) > 1 else None
     rows = with_features(documents.select("doc_id", "text", F.xxhash64("text").alias("text_id")))
     if model is None:
+        fitted = names[:1]
         chances = F.array(*(F.lit(float(at == 0)) for at in range(len(names))))
     else:
         rows = model.transform(rows)
-        # Domains that no label names get no column of their own from the model.
+        # Domains that no example names get no column of their own from the model.
         chances = F.array(*(
-            F.get(vector_to_array("probability"), F.lit(at)) if at < model.numClasses else F.lit(0.0)
-            for at in range(len(names))))
+            F.get(vector_to_array("probability"), F.lit(fitted.index(name)))
+            if name in fitted[:model.numClasses] else F.lit(0.0) for name in names))
     members = stored(rows.select("doc_id", "text_id", "tokens", chances.alias("domains")), "domains")
-    steps = fit_rates(members, list(targets.values()), epochs)
+    wanted = [targets[name] * (name in fitted) for name in names]
+    steps = fit_rates(members, wanted, epochs)
     drawn = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 20)) / float(1 << 20)
     return (members.withColumn("rate", rate(steps) if steps else F.lit(1.0))
             .withColumn("copies", F.floor(F.col("rate") + drawn)))

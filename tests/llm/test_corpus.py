@@ -192,6 +192,23 @@ def test_numbers_of_a_crowded_form_get_stand_ins(spark):
     assert surrogates.replace_personal_data(signed, "key").exceptAll(signed).count() == 0
 
 
+def test_mixture_without_documents_of_a_domain(spark):
+    rows = [(n, f"{('calm clear prose', 'rude nasty words')[n % 2]} number{n} " * 5) for n in range(200)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = [(n, ("good", "toxic")[n % 2]) for n in range(100)] + [(n, "poor") for n in range(900, 950)]
+    found = mixing.mixed_documents(documents, spark.createDataFrame(labels, "doc_id long, domain string"),
+                                   {"good": 0.6, "poor": 0.2, "toxic": 0.2}, 1.0)
+    shares = found.agg(*(F.sum(F.col("tokens") * F.col("rate") * F.col("domains")[n]) / F.sum("tokens")
+                         for n in range(3))).first()
+    assert list(shares) == pytest.approx([0.75, 0, 0.25], abs=0.01)
+
+
+def test_missed_targets_are_reported(spark):
+    members = spark.createDataFrame([(10, [0.5, 0.5])], "tokens int, domains array<double>")
+    with pytest.warns(RuntimeWarning, match="miss their shares"):
+        mixing.fit_rates(members, [0.9, 0.1], 1.0)
+
+
 def test_national_phone_numbers(spark):
     # Made-up numbers.
     phones = ["(415) 555-0132", "415-555-0132", "415.555.0133", "1-415-555-0134", "0171 2345678",
