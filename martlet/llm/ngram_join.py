@@ -11,7 +11,7 @@ candidate pair is then compared exactly.
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -130,49 +130,60 @@ class Allocation:
         return next(band.number for band in reversed(self.bands) if band.low <= size)
 
     def keys(self, shingles: np.ndarray) -> np.ndarray:
-        """The keys that a set sends: for its own band and for smaller partners'."""
+        """The keys that a set sends: for its own band and for smaller partners'.
+
+        Segments that are empty or hold frequent shingles only would bring unlike
+        sets together.  If a set would send one for a band, it sends its rarest
+        shingles in its place: so many that a similar set must share one of them.
+        """
         size = len(shingles)
         smallest = -(-size * self.percent // 100)
         last = self.band_of(size)
+        is_own = np.ones(size, bool)
         if len(self.frequent):
             place = np.minimum(np.searchsorted(self.frequent, shingles), len(self.frequent) - 1)
-            own = np.concatenate([[0], np.cumsum(self.frequent[place] != shingles)])
-        else:
-            own = np.arange(size + 1)
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(shingles + MIX))])
-        return np.unique(np.concatenate([
-            segment_keys(shingles, own, sums, self.bands[number])
-            for number in range(self.band_of(smallest), last + 1)]))
-
-
-def segment_keys(shingles: np.ndarray, own: np.ndarray, sums: np.ndarray,
-                 band: Band) -> np.ndarray:
-    """Keys of one set in one band.
-
-    Segments are equal ranges of hashes.  ``own`` and ``sums`` are running
-    totals of the shingles that are not frequent and of the shingles' hashes.
-    Of the exact segments a set sends only those that rank highest by their
-    contents alone.  Two similar sets agree in more exact segments than either
-    leaves out, and rank these alike, so the highest of them is sent by both.
+            is_own = self.frequent[place] != shingles
+        made = []
+        for number in range(self.band_of(smallest), last + 1):
+            keys, is_telling = segment_keys(shingles, is_own, self.bands[number])
+            made.append(keys[is_telling])
+            if not is_telling.all():
+                rarest = np.concatenate([shingles[is_own], shingles[~is_own]])[:size - smallest + 1]
+                made.append(mixed(rarest + np.array([number + 1], np.uint64) * MIX))
+        return np.unique(np.concatenate(made))
+
+
+def segment_keys(shingles: np.ndarray, is_own: np.ndarray,
+                 band: Band) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of one set in one band, and whether each holds a shingle that is not frequent.
+
+    Segments are equal ranges of hashes.  Of the exact segments a set sends only
+    those that rank highest by their contents alone.  Two similar sets agree in
+    more exact segments than either leaves out, and rank these alike, so the
+    highest of them is sent by both.
     """
     count = band.deletion_segments + band.exact_segments
     starts = np.arange(1, count, dtype=np.float64) * (2.0 ** 64 / count)
     edges = np.concatenate([[0], np.searchsorted(shingles, starts.astype(np.uint64)),
                             [len(shingles)]])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(shingles + MIX))])
     contents = sums[edges[1:]] - sums[edges[:-1]]
+    own = np.diff(np.concatenate([[0], np.cumsum(is_own)])[edges])
     names = (np.arange(count, dtype=np.uint64) + np.uint64(band.number << 32)) * MIX
     k = band.deletion_segments
     exact = np.arange(k, count)
     if band.exact_keys < len(exact):
-        rank = np.minimum(own[edges[k + 1:]] - own[edges[k:-1]], 0xFFFF).astype(np.uint64)
+        rank = np.minimum(own[k:], 0xFFFF).astype(np.uint64)
         order = rank << np.uint64(48) | contents[k:] >> np.uint64(16)
         exact = exact[np.argpartition(order, len(exact) - band.exact_keys)[-band.exact_keys:]]
-    made = [mixed(contents[:k] + names[:k]), mixed(contents[exact] + names[exact])]
+    sent = np.concatenate([np.arange(k), exact])
+    made, left = [mixed(contents[sent] + names[sent])], [own[sent]]
     if k:
         segment = np.repeat(np.arange(k), np.diff(edges[:k + 1]))
         without = contents[segment] - mixed(shingles[:edges[k]] + MIX)
         made.append(mixed(without + names[segment]))
-    return np.concatenate(made)
+        left.append(own[segment] - is_own[:edges[k]])
+    return np.concatenate(made), np.concatenate(left) > 0
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
@@ -185,82 +196,103 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def survey(documents: DataFrame, n: int, percent: int) -> Allocation:
-    """Learn the sizes of all documents and the most frequent shingles.
+def measure_sets(documents: DataFrame, n: int, percent: int) -> tuple[DataFrame, Allocation]:
+    """Each document's set size, set id and sketch, and an allocation for all of them.
 
-    Both only steer the cost.  Tasks count shingles in blocks of their own
-    documents and report those that a block holds four times or more.
+    A set id is a 64-bit digest, null for rows that take no part.  A task gives the
+    sketch of equal sets once.  Sizes and the most frequent shingles steer only the
+    cost: tasks count shingles in blocks of their own documents and report those
+    that a block holds four times or more.
     """
     sizes = Allocation(percent, {}, np.zeros(0, np.uint64))
+    fields = {"doc_id": pa.int64(), "text_id": pa.int64(), "n_shingles": pa.int64(),
+              "set_id": pa.int64(), "sketch": pa.list_(pa.int64()), "band": pa.int32(),
+              "shingle": pa.int64(), "times": pa.int64()}
+
+    def rows(**columns: list | np.ndarray) -> pa.RecordBatch:
+        """A batch in which all other fields are null."""
+        length = len(next(iter(columns.values())))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(columns[name], kind) if name in columns else pa.nulls(length, kind)
+             for name, kind in fields.items()], list(fields))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, populations, block, held = WordHashes(), Counter(), [], 0
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, sent, block, held = WordHashes(), set(), [], 0
 
         def often() -> pa.RecordBatch:
             found, times = np.unique(np.concatenate(block or [np.zeros(0, np.uint64)]),
                                      return_counts=True)
             some = times >= 4
-            return rows(found[some].view(np.int64), times[some], False)
-
-        def rows(keys: np.ndarray, times: np.ndarray, is_band: bool) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array([is_band] * len(keys), pa.bool_()), pa.array(keys, pa.int64()),
-                 pa.array(times, pa.int64())], ["is_band", "key", "n"])
+            return rows(shingle=found[some].view(np.int64), times=times[some])
 
         for batch in batches:
-            for text in batch.column(0).to_pylist():
+            doc_ids, text_ids = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            lengths, ids, sketches, bands = [], [], [], []
+            for doc_id, text in zip(doc_ids, batch.column(2).to_pylist(), strict=True):
                 shingles = shingle_set(text, n, hashes)
-                if len(shingles):
-                    populations[sizes.band_of(len(shingles))] += 1
+                takes_part = len(shingles) > 0 and doc_id is not None
+                ids.append(set_id_of(shingles) if takes_part else None)
+                new = takes_part and ids[-1] not in sent
+                sent.add(ids[-1])
+                lengths.append(len(shingles))
+                sketches.append(sketch(shingles) if new else None)
+                bands.append(sizes.band_of(len(shingles)) if new else None)
+                if new:
                     block.append(shingles)
                     held += len(shingles)
                 if held > 2_000_000:
                     yield often()
                     block, held = [], 0
+            yield rows(doc_id=doc_ids, text_id=text_ids, n_shingles=lengths, set_id=ids,
+                       sketch=sketches, band=bands)
         yield often()
-        yield rows(np.array(list(populations), np.int64),
-                   np.array(list(populations.values()), np.int64), True)
 
-    found = stored(documents.select("text").mapInArrow(count, "is_band boolean, key long, n long")
-                   .groupBy("is_band", "key").agg(F.sum("n").alias("n")), "survey")
-    populations = {row["key"]: row["n"] for row in found.where("is_band").collect()}
-    frequent = (found.where("not is_band").orderBy(F.desc("n"), "key").limit(FREQUENT_LIMIT)
-                .select("key").toPandas()["key"].to_numpy(np.int64))
-    return Allocation(percent, populations, np.sort(frequent.view(np.uint64)))
+    found = stored(documents.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
+                   .mapInArrow(measure, "doc_id long, text_id long, n_shingles long, set_id long, "
+                                        "sketch array<long>, band int, shingle long, times long"),
+                   "shingle-sets")
+    populations = {row["band"]: row["count"] for row in
+                   found.where("band is not null").groupBy("band").count().collect()}
+    frequent = (found.where("times is not null").groupBy("shingle").agg(F.sum("times").alias("n"))
+                .orderBy(F.desc("n"), "shingle").limit(FREQUENT_LIMIT)
+                .select("shingle").toPandas()["shingle"].to_numpy(np.int64))
+    return (found.where("times is null").select("doc_id", "text_id", "n_shingles", "set_id", "sketch"),
+            Allocation(percent, populations, np.sort(frequent.view(np.uint64))))
 
 
-def with_keys(documents: DataFrame, n: int, allocation: Allocation) -> DataFrame:
-    """Each document's set size, set id, keys and sketch.
+def set_id_of(shingles: np.ndarray) -> int:
+    digest = hashlib.blake2b(shingles.tobytes(), digest_size=8).digest()
+    return int.from_bytes(digest, "little", signed=True)
 
-    A task sends the keys of equal sets once.  A set id is a 64-bit digest, null
-    for rows that take no part.
-    """
+
+def keys_of_sets(documents: DataFrame, n: int, allocation: Allocation) -> DataFrame:
+    """(key, set_id): the keys of each set; a task sends those of equal sets once."""
     shared = documents.sparkSession.sparkContext.broadcast(allocation)
 
+    def made(keys: list[np.ndarray], ids: list[int]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate(keys or [np.zeros(0, np.uint64)]).view(np.int64)),
+             pa.array(np.repeat(np.array(ids, np.int64), list(map(len, keys))))], ["key", "set_id"])
+
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, sent = WordHashes(), set()
         for batch in batches:
-            sizes, ids, keys, sketches = [], [], [], []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(),
-                                    strict=True):
+            keys, ids, held = [], [], 0
+            for text in batch.column(0).to_pylist():
                 shingles = shingle_set(text, n, hashes)
-                digest = hashlib.blake2b(shingles.tobytes(), digest_size=8).digest()
-                takes_part = len(shingles) > 0 and doc_id is not None
-                sizes.append(len(shingles))
-                ids.append(int.from_bytes(digest, "little", signed=True) if takes_part else None)
-                new = takes_part and ids[-1] not in sent
-                sent.add(ids[-1])
-                keys.append(shared.value.keys(shingles).view(np.int64) if new else None)
-                sketches.append(sketch(shingles) if new else None)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()),
-                 pa.array(ids, pa.int64()), pa.array(keys, pa.list_(pa.int64())),
-                 pa.array(sketches, pa.list_(pa.int64()))],
-                ["doc_id", "text_id", "n_shingles", "set_id", "keys", "sketch"])
+                set_id = set_id_of(shingles)
+                if len(shingles) and set_id not in sent:
+                    sent.add(set_id)
+                    ids.append(set_id)
+                    keys.append(shared.value.keys(shingles))
+                    held += len(keys[-1])
+                if held > 200_000:
+                    yield made(keys, ids)
+                    keys, ids, held = [], [], 0
+            yield made(keys, ids)
 
-    return (documents.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
-            .mapInArrow(make, "doc_id long, text_id long, n_shingles long, set_id long, "
-                              "keys array<long>, sketch array<long>"))
+    return (documents.where("doc_id is not null").select("text")
+            .mapInArrow(make, "key long, set_id long"))
 
 
 def compare(pairs: DataFrame, texts: DataFrame, n: int) -> DataFrame:
@@ -290,20 +322,19 @@ def link_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     doc_id that links reach.  A text without words links with nothing and
     stands alone.  Rows without a doc_id take no part and get no component_id.
     """
-    made = stored(with_keys(documents, n, survey(documents, n, percent)), "shingle-keys")
+    made, allocation = measure_sets(documents, n, percent)
     sets = stored(made.where("set_id is not null").groupBy("set_id")
                   .agg(F.min(F.struct("doc_id", "text_id")).alias("first"),
                        F.max("n_shingles").alias("size"), F.max("sketch").alias("sketch"))
-                  .select("set_id", "first.*", "size", "sketch"), "shingle-sets")
+                  .select("set_id", "first.*", "size", "sketch"), "distinct-sets")
 
     # Sets that share a key meet at the smallest of them, never all with all.
-    # Copies in several tasks send a key once each: such repeats follow each other.
     same_key = Window.partitionBy("key").orderBy("set_id")
-    meetings = stored(made.select(F.explode("keys").alias("key"), "set_id")
-                      .withColumn("hub", F.min("set_id").over(same_key))
-                      .withColumn("before", F.lag("set_id").over(same_key))
-                      .where("set_id != hub and set_id != before").drop("before"), "meetings")
-    pairs = meetings.select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
+    pairs = stored(keys_of_sets(documents, n, allocation)
+                   .withColumn("hub", F.min("set_id").over(same_key))
+                   .where("set_id != hub")
+                   .select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct(),
+                   "meetings")
     involved = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
     texts = stored(
         documents.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
@@ -314,7 +345,7 @@ def link_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     links = compared.where(is_link).select("a", "b")
     roots = connected_components(links)
 
-    rest = open_pairs(meetings, compared, roots, sets, percent)
+    rest = open_pairs(compared, roots, sets, percent)
     more = stored(compare(rest, texts, n).where(is_link).select("a", "b"), "more-links")
     if more.limit(1).count():
         roots = connected_components(roots.unionByName(more))
@@ -329,33 +360,30 @@ def link_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
                     .alias("component_id")))
 
 
-def open_pairs(meetings: DataFrame, compared: DataFrame, roots: DataFrame, sets: DataFrame,
-               percent: int) -> DataFrame:
-    """Pairs that share a key, are in different components and may yet link.
+def open_pairs(compared: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs that were compared with one hub, are in different components and may yet link.
 
-    Both were compared with the key's hub, and one of them did not link with
-    it.  Two bounds leave out pairs that cannot link: Jaccard distance obeys
-    the triangle inequality, so their distances from the hub may differ by the
-    limit at most, and sketches never differ in more places than sets do.
+    One of them at least did not link with the hub.  Three bounds leave out pairs
+    that cannot link: their sizes; their distances from the hub, as Jaccard distance
+    obeys the triangle inequality; and their sketches, which never differ in more
+    places than the sets do.
     """
-    distance = (1 - F.col("both") / F.col("either")).alias("distance")
-    known = meetings.join(
-        compared.select(F.col("a").alias("hub"), F.col("b").alias("set_id"), distance),
-        ["hub", "set_id"])
-    known = known.join(roots.select(F.col("a").alias("set_id"), F.col("b").alias("root")),
-                       "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     limit = (100 - percent) / 100 + 1e-9
-    # Of keys that bring the same sets together, one is enough.
-    needed = (known.groupBy("key").agg(F.max("distance").alias("farthest"), F.count("key").alias("n"),
-                                       F.bit_xor(F.xxhash64("set_id")).alias("members"))
-              .where((F.col("farthest") > limit) & (F.col("n") > 1))
-              .groupBy("n", "members").agg(F.min("key").alias("key")))
-    known = stored(known.join(needed, "key", "left_semi")
-                   .join(sets.select("set_id", "size", "sketch"), "set_id"), "open-keys")
-    one = known.where(F.col("distance") > limit).alias("x")
+    # Sizes of linked sets are in one class or in neighbouring ones.
+    size_class = F.floor(F.log("size") / math.log(100 / percent + 1e-9))
+    known = stored(
+        compared.select(F.col("a").alias("hub"), F.col("b").alias("set_id"),
+                        (1 - F.col("both") / F.col("either")).alias("distance"))
+        .join(roots.select(F.col("a").alias("set_id"), F.col("b").alias("root")), "set_id", "left")
+        .withColumn("root", F.coalesce("root", "set_id"))
+        .join(sets.select("set_id", "size", "sketch", size_class.alias("size_class")), "set_id"),
+        "open-sets")
+    one = (known.where(F.col("distance") > limit)
+           .withColumn("size_class", F.explode(F.expr("sequence(size_class - 1, size_class + 1)")))
+           .alias("x"))
     differing = sum((F.bit_count(F.col("x.sketch")[at].bitwiseXOR(F.col("y.sketch")[at]))
                      for at in range(SKETCH_BITS // 64)), F.lit(0))
-    return (one.join(known.alias("y"), "key")
+    return (one.join(known.alias("y"), ["hub", "size_class"])
             .where((F.col("x.root") != F.col("y.root"))
                    & (F.abs(F.col("x.distance") - F.col("y.distance")) <= limit)
                    & (differing * (100 + percent)

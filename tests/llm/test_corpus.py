@@ -54,6 +54,19 @@ def test_near_duplicates_match_brute_force(spark, n, percent):
     assert kept.columns == documents.columns
 
 
+def test_unrelated_short_texts_seldom_meet():
+    """Few of many random texts share a key, though most leave a segment empty."""
+    rng = random.Random(8)
+    hashes, seen = ngram_join.WordHashes(), {}
+    allocation = ngram_join.Allocation(80, {}, np.zeros(0, np.uint64))
+    for number in range(6000):
+        text = " ".join(f"w{rng.randrange(10_000)}" for _ in range(12))
+        for key in allocation.keys(ngram_join.shingle_set(text, 5, hashes)).tolist():
+            seen.setdefault(key, set()).add(number)
+    met = set().union(*(some for some in seen.values() if len(some) > 1))
+    assert len(met) < 10
+
+
 def test_near_duplicates_with_copies_in_several_partitions(spark):
     """Two linked sets, each there twice, and a third that is just too unlike both."""
     texts = {}
