@@ -1,16 +1,20 @@
 """Secret scans: fixed patterns and a battery of randomness tests.
 
 Runs of letters and digits that no pattern names are tested for randomness in
-the encoding that their characters suggest.  A run counts as a secret if the
-tests cannot tell it from random symbols.
+the encoding that their characters suggest.  Short ordinary names such as
+``report2019final`` may look random too.  How often they do is measured for each
+length on names made of common words, and only runs that are rare among such
+names are reported.
 """
 
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -42,48 +46,79 @@ ENCODINGS = (
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 )
-VALUES = [{symbol: at for at, symbol in enumerate(alphabet)} for alphabet in ENCODINGS]
-#: Of the random runs, the share that may be dismissed as not random.
-FALSE_DISMISSALS = 0.01
+#: Letters that make up most of the words of Latin-script languages.
+COMMON_LETTERS = "etaoinsrl"
+#: Parts of ordinary names, which join them in several ways around a number.
+NAME_WORDS = """
+    user guide version final windows enterprise report summary annual budget meeting notes image
+    photo holiday summer winter project release update server client backup archive database config
+    settings network account customer order invoice payment delivery product catalog review comment
+    message email contact address street city country region language english german french spanish
+    model training dataset sample test result analysis chart table figure chapter section page
+    document draft copy original season episode movie music album track artist festival conference
+    university school student teacher course lesson exam science physics chemistry biology history
+    geography world cup football league player team match score covid vaccination""".split()
+NAMES = 40_000
+#: Of the reported runs, the share that may be ordinary names; also the share of
+#: ordinary names that may be reported, however many secrets there are.
+FALSE_REPORTS = 0.05
 #: P-values are compared in steps of a sixteenth of a power of ten.
 STEPS = 16
 LAST_STEP = 40 * STEPS
 
 
+def kind_of(symbol: str) -> int:
+    """Small letter, capital, digit or sign."""
+    return 0 if symbol.islower() else 1 if symbol.isupper() else 2 if symbol.isdigit() else 3
+
+
+def group_of(symbol: str) -> int:
+    """The symbol's kind, with common letters apart from rare ones."""
+    return kind_of(symbol) + 4 * (symbol.lower() in COMMON_LETTERS)
+
+
+class Encoding:
+    """What to expect of random symbols of one alphabet."""
+
+    def __init__(self, alphabet: str):
+        size = len(alphabet)
+        self.values = {symbol: at for at, symbol in enumerate(alphabet)}
+        self.groups = {group: n / size for group, n in Counter(map(group_of, alphabet)).items()}
+        kinds = [n / size for n in Counter(map(kind_of, alphabet)).values()]
+        self.two_alike, self.three_alike = (sum(x ** k for x in kinds) for k in (2, 3))
+
+
+ALPHABETS = [Encoding(alphabet) for alphabet in ENCODINGS]
+
+
 def two_sided(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2))
 
 
-def uniformity(values: list[int], size: int) -> float:
-    """Chi-squared test that symbols are equally likely.
-
-    Neighbouring symbols share a bin, so that each bin expects four or more.
-    """
-    bins = max(2, min(size, len(values) // 4))
-    found = Counter(value * bins // size for value in values)
-    widths = Counter(value * bins // size for value in range(size))
-    chi = sum((found[b] - (expected := len(values) * width / size)) ** 2 / expected
-              for b, width in widths.items())
-    free = bins - 1
+def uniformity(run: str, encoding: Encoding) -> float:
+    """Chi-squared test that symbols are equally likely, by groups of them."""
+    found = Counter(map(group_of, run))
+    chi = sum((found[group] - (expected := len(run) * share)) ** 2 / expected
+              for group, share in encoding.groups.items())
+    free = len(encoding.groups) - 1
     spread = 2 / (9 * free)  # Wilson and Hilferty's normal approximation
     z = ((chi / free) ** (1 / 3) - 1 + spread) / math.sqrt(spread)
     return math.erfc(z / math.sqrt(2)) / 2
 
 
-def runs(values: list[int], size: int) -> float:
-    """Wald-Wolfowitz test on runs above and below the middle symbol."""
-    high = [2 * value >= size for value in values]
-    n, up = len(high), sum(high)
-    both = 2 * up * (n - up)
-    if not both:
-        return 2.0 ** (1 - n)
-    changes = 1 + sum(a != b for a, b in zip(high, high[1:]))
-    mean, variance = both / n + 1, both * (both - n) / (n * n * (n - 1))
-    return two_sided((changes - mean) / math.sqrt(variance)) if variance > 0 else 1.0
+def runs(run: str, encoding: Encoding) -> float:
+    """Runs test: random symbols change often between letters, capitals and digits."""
+    kinds, pairs = list(map(kind_of, run)), len(run) - 1
+    changes = sum(a != b for a, b in zip(kinds, kinds[1:]))
+    change = 1 - encoding.two_alike
+    variance = (pairs * change * (1 - change)
+                + 2 * (pairs - 1) * (encoding.three_alike - encoding.two_alike ** 2))
+    return math.erfc((pairs * change - changes - 0.5) / math.sqrt(2 * variance)) / 2
 
 
-def serial_correlation(values: list[int]) -> float:
+def serial_correlation(run: str, encoding: Encoding) -> float:
     """Test that each symbol is independent from the one before it."""
+    values = [encoding.values[symbol] for symbol in run]
     n, mean = len(values), sum(values) / len(values)
     off = [value - mean for value in values]
     square = sum(x * x for x in off)
@@ -96,22 +131,24 @@ def serial_correlation(values: list[int]) -> float:
 def randomness(run: str) -> float | None:
     """P-value of the battery: how well random symbols explain the run.
 
-    None if the run has no encoding: it lacks a letter or a digit.
+    The three tests are joined by Fisher's method.  None if the run has no
+    encoding: it lacks a letter or a digit.
     """
     if run.isalpha() or not any(map(str.isalpha, run)) or not any(map(str.isdigit, run)):
         return None
     symbols = set(run)
-    values = next((v for v in VALUES if symbols <= v.keys()), None)
-    if values is None:
+    encoding = next((e for e in ALPHABETS if symbols <= e.values.keys()), None)
+    if encoding is None:
         return None
-    found = [values[symbol] for symbol in run]
-    return min(1.0, 3 * min(uniformity(found, len(values)), runs(found, len(values)),
-                            serial_correlation(found)))
+    x = -sum(math.log(max(test(run, encoding), 1e-300))
+             for test in (uniformity, runs, serial_correlation))
+    return math.exp(-x) * (1 + x + x * x / 2)
 
 
 def length_band(run: str) -> int:
-    """Runs of like length are judged together; bands double in length."""
-    return len(run).bit_length()
+    """Runs of like length are judged together: four bands for each doubling."""
+    bits = len(run).bit_length()
+    return min(19, 4 * (bits - MIN_RUN.bit_length()) + (len(run) >> bits - 3) - 4)
 
 
 def step_of(p: float) -> int:
@@ -138,19 +175,43 @@ def judged_runs(text: str) -> Iterator[tuple[int, int, int, int]]:
                 yield match.start() + start, match.start() + end, length_band(run), step_of(p)
 
 
-def first_dismissed(counts: Counter, rate: float = FALSE_DISMISSALS) -> int:
-    """The smallest step at which Benjamini and Hochberg's rule rejects randomness."""
-    total, at_least = sum(counts.values()), 0
-    cut = LAST_STEP + 1
-    for step in sorted(counts, reverse=True):
-        at_least += counts[step]
-        if 10 ** (-step / STEPS) <= rate * at_least / total:
-            cut = step
+@cache
+def ordinary_steps() -> dict[int, Counter]:
+    """How ordinary names score: for each length band, how many have each step."""
+    rng, found = random.Random(1), {}
+    for _ in range(NAMES):
+        parts = rng.choices(NAME_WORDS, k=rng.randint(1, 4))
+        number = rng.choice((rng.randrange(100), rng.randint(1990, 2029), rng.randrange(10 ** 6)))
+        parts.insert(rng.randint(0, len(parts)), str(number))
+        name = rng.choice(("", "", "", "-", "_")).join(parts)
+        name = rng.choice((str, str.upper, str.title))(name) if name.isalnum() else name
+        p = randomness(name) if len(name) >= MIN_RUN else None
+        if p is not None:
+            found.setdefault(length_band(name), Counter())[step_of(p)] += 1
+    return found
+
+
+def first_ordinary(counts: Counter, ordinary: Counter, rate: float = FALSE_REPORTS) -> int:
+    """The step from which runs are left alone; those with smaller steps are secrets.
+
+    Benjamini and Hochberg's rule with measured chances: were all runs ordinary
+    names, this many would score as well by chance; of those that do, it may be
+    the given share at most.
+    """
+    total, names = sum(counts.values()), sum(ordinary.values())
+    reported, chance, cut = 0, 1, 0
+    for step in range(LAST_STEP + 1):
+        reported += counts[step]
+        chance += ordinary[step]
+        if chance > rate * (names + 1):
+            break
+        if chance / (names + 1) * total <= rate * reported:
+            cut = step + 1
     return cut
 
 
-def dismissal_steps(documents: DataFrame, rate: float = FALSE_DISMISSALS) -> dict[int, int]:
-    """For each length band, the step from which a run is not random.
+def ordinary_from(documents: DataFrame, rate: float = FALSE_REPORTS) -> dict[int, int]:
+    """For each length band, the step from which a run counts as an ordinary name.
 
     False discoveries are controlled over all runs of the corpus, apart for
     each band, as short runs give weaker evidence.  The driver gets counts by
@@ -169,7 +230,10 @@ def dismissal_steps(documents: DataFrame, rate: float = FALSE_DISMISSALS) -> dic
     by_band: dict[int, Counter] = {}
     for band, step, n in rows:
         by_band.setdefault(band, Counter())[step] += n
-    return {band: first_dismissed(counts, rate) for band, counts in by_band.items()}
+    names = ordinary_steps()
+    longest = names[max(names)]  # longer names score no better
+    return {band: first_ordinary(counts, names.get(band, longest), rate)
+            for band, counts in by_band.items()}
 
 
 def named_spans(text: str) -> list[tuple[int, int, int]]:
@@ -183,14 +247,14 @@ def named_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans + [(m.start(), 2, m.end()) for m in HEX.finditer(text)])
 
 
-def find_spans(text: str, dismissed: dict[int, int]) -> tuple[list, list]:
+def find_spans(text: str, ordinary: dict[int, int]) -> tuple[list, list]:
     """The spans of the fixed patterns, and these with the random runs elsewhere.
 
     Random pieces of a run that overlap make one span.
     """
     named = named_spans(text)
     found = sorted((start, end) for start, end, band, step in judged_runs(text)
-                   if step < dismissed.get(band, LAST_STEP + 1)
+                   if step < ordinary.get(band, 0)
                    and not any(start < stop and begin < end for begin, _, stop in named))
     more: list[tuple[int, int, int]] = []
     for start, end in found:
@@ -210,12 +274,13 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
 
     One row per row of ``documents``: doc_id, the number of spans of each kind,
     ``named`` (spans of the fixed patterns) and ``spans`` (all), both written
-    kind:start:end and joined by commas.  Null and empty texts have none.
+    kind:start:end and joined by commas.  Null and empty texts have none, and an
+    empty table gives an empty result.
     """
-    dismissed = dismissal_steps(documents)
+    ordinary = ordinary_from(documents)
 
     def scan(ids: list, texts: list) -> dict:
-        found = [find_spans(text or "", dismissed) for text in texts]
+        found = [find_spans(text or "", ordinary) for text in texts]
         counts = [Counter(kind for _, kind, _ in spans) for _, spans in found]
         return ({"doc_id": ids}
                 | {f"n_{name}": [c[kind] for c in counts] for kind, name in enumerate(KINDS)}
@@ -239,12 +304,12 @@ def masked(text: str, spans: list[tuple[int, int, int]], mask: str) -> str:
 
 def mask_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
     """``documents`` with every secret in ``text`` replaced; all rows and columns stay."""
-    dismissed = dismissal_steps(documents)
+    ordinary = ordinary_from(documents)
     at = documents.columns.index("text")
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [text and masked(text, find_spans(text, dismissed)[1], mask)
+            texts = [text and masked(text, find_spans(text, ordinary)[1], mask)
                      for text in batch.column(at).to_pylist()]
             yield batch.set_column(at, batch.schema.field(at),
                                    pa.array(texts, batch.schema.field(at).type))
