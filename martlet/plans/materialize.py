@@ -12,16 +12,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from martlet.sources.storage import (PARTITION_COLUMN, add_to_table, current_version, read_stored,
+from martlet.sources.storage import (PARTITION_COLUMN, add_to_table, current_record, read_stored,
                                      read_table, replace_table)
 
 
-def _shape(schema: StructType) -> list[tuple[str, str]]:
-    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
-
-
 def refresh(df: DataFrame, path: str) -> int:
     """Replace the table at ``path`` with ``df``; returns rows written.
 
@@ -43,8 +38,10 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: str,
     The first load (or a full refresh) writes every row.  Later loads keep
     every version already stored -- changed rows gain a second version,
     rows deleted at the source stay -- and append each new row, repeats
-    within the batch included.  A load whose column names or types differ
-    from the table's is rejected before anything is written.
+    within the batch included.  A column that the table lacks is added to it,
+    NULL in all stored rows, and later loads may come without it.  A load that
+    lacks another column, or has one of another type, is rejected before
+    anything is written.
 
     Only the target's key column is read.  With ``month_of`` (a timestamp
     column hashed into the key) the table is partitioned by that month, and
@@ -56,14 +53,10 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: str,
     load = df
     if month_of:
         load = df.withColumn(PARTITION_COLUMN, F.trunc(F.col(month_of), "month"))
-    if full_refresh or current_version(spark, path) is None:
+    if full_refresh or current_record(spark, path) is None:
         if month_of:
             load = load.hint("rebalance", PARTITION_COLUMN)  # few files per month
         return AppendResult(True, replace_table(load, path, partition_by=partition_by))
-    stored = _shape(read_table(spark, path).schema)
-    if stored != _shape(df.schema):
-        raise ValueError(f"schema of the load {_shape(df.schema)} differs from the "
-                         f"table {path}: {stored}; nothing appended")
     target = read_stored(spark, path)
     if bool(month_of) != (PARTITION_COLUMN in target.columns):
         raise ValueError(f"{path} must be loaded with the month_of that it was made with")
@@ -77,7 +70,7 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: str,
     fresh = load.join(target.select(key), key, "left_anti")
     if month_of:
         fresh = fresh.hint("rebalance", PARTITION_COLUMN)
-    return AppendResult(False, add_to_table(fresh, path, partition_by))
+    return AppendResult(False, add_to_table(fresh, path))
 
 
 def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, key: str) -> int:
@@ -85,13 +78,13 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, key: str) -
 
     A key in ``updates`` replaces its stored row, a stored key absent from
     ``updates`` stays, and a new key is inserted; ``updates`` must hold one
-    row per key.  The merged table is written once, as the table's next
-    version.  Merging the same updates again gives the same table.
+    row per key.  The merged table is written once and replaces
+    the old one.  Merging the same updates again gives the same table.
     """
-    if current_version(spark, path) is None:
+    if current_record(spark, path) is None:
         return replace_table(updates, path)
     stored = read_table(spark, path)
-    if _shape(stored.schema) != _shape(updates.schema):
+    if dict(stored.dtypes) != dict(updates.dtypes):
         raise ValueError(f"schema of the updates differs from the table {path}")
     kept = stored.join(updates.select(key), key, "left_anti")
     return replace_table(kept.unionByName(updates), path)

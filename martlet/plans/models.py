@@ -106,8 +106,12 @@ def dim_products(products: DataFrame, translation: DataFrame) -> DataFrame:
 
 
 def dim_orders(orders: DataFrame) -> DataFrame:
-    """Order dimension: one row per order row, every version kept."""
-    return orders.select(surrogate_key(*ORDER_COLUMNS).alias("order_sk"), *ORDER_COLUMNS)
+    """Order dimension: one row per order row, every version kept.
+
+    Columns that the export gained since are carried along, but are not in the key.
+    """
+    return orders.select(surrogate_key(*ORDER_COLUMNS).alias("order_sk"), *ORDER_COLUMNS,
+                         *[name for name in orders.columns if name not in ORDER_COLUMNS])
 
 
 def fact_order_items(items: DataFrame, orders: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Listing and publishing folders on any file system that Spark can reach."""
+"""Listing folders, and small text files, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -37,9 +37,24 @@ def is_hidden(name: str) -> bool:
     return name.startswith(("_", "."))
 
 
-def publish(spark: SparkSession, staged: str, target: str) -> None:
-    """Give the finished folder ``staged`` its final name, which must be free."""
-    system, source = file_system(spark, staged)
-    _, final = file_system(spark, target)
-    if system.exists(final) or not system.rename(source, final):
-        raise RuntimeError(f"{target} could not be published; was another writer at work?")
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small text file."""
+    system, where = file_system(spark, path)
+    stream = system.open(where)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, which must not exist yet."""
+    system, where = file_system(spark, path)
+    stream = system.create(where, False)
+    stream.write(text.encode())
+    stream.close()
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    system, where = file_system(spark, path)
+    system.delete(where, True)

@@ -3,13 +3,12 @@
 A landing folder holds one export per table: ``<table>.csv`` directly in the
 folder, or a folder named ``<table>.csv`` holding part files (how Spark and
 most exporters write large tables).  The table name is the file name without
-``.csv``, upper-cased.  Listing keeps only file names and sizes; no row reaches
+``.csv``, upper-cased.  Listing reads only file names and sizes; no row reaches
 the driver.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martlet.sources.files import Entry, entries, is_hidden
+from martlet.sources.files import entries, is_hidden
 from martlet.sources.storage import read_table, replace_table
 
 # Reader options for the exports: header line, RFC 4180 quoting (fields may
@@ -45,12 +44,6 @@ def _table_name(file_name: str) -> str:
     return file_name.removesuffix(".csv").upper()
 
 
-def _files_below(spark: SparkSession, folder: str) -> list[Entry]:
-    found = entries(spark, folder)
-    return [entry for entry in found if not entry.is_folder] + [
-        entry for inner in found if inner.is_folder for entry in _files_below(spark, inner.path)]
-
-
 def source_manifest(spark: SparkSession, root: str, recursive: bool = False) -> DataFrame:
     """One row per CSV file waiting under ``root``, empty files included.
 
@@ -60,32 +53,42 @@ def source_manifest(spark: SparkSession, root: str, recursive: bool = False) ->
     searched.  ``recursive=True`` searches every level and names each file's
     table by its base name.  Raises ``FileNotFoundError`` when there is no
     CSV file, and ``ValueError`` when two exports map to one table name.
+
+    The driver lists one level only.  Spark lists the part files below it.
     """
-    exports: dict[str, list[Entry]] = {}  # one file, or the parts of one folder
-    names: dict[str, str] = {}
-    for entry in _files_below(spark, root) if recursive else entries(spark, root):
-        if entry.name.endswith(".csv"):
-            parts = [entry] if not entry.is_folder else [
-                part for part in entries(spark, entry.path)
-                if not part.is_folder and not is_hidden(part.name)]
-            if parts:
-                exports[entry.path], names[entry.path] = parts, _table_name(entry.name)
+    found = [entry for entry in entries(spark, root) if entry.name.endswith(".csv") or recursive]
+    single = [(entry.name, entry.path, entry.size, _table_name(entry.name), entry.path)
+              for entry in found if not entry.is_folder and entry.name.endswith(".csv")]
+    manifest = spark.createDataFrame(single, "file_name string, path string, size_bytes bigint, "
+                                             "table_name string, export string")
+    folders = [entry.path for entry in found if entry.is_folder and not is_hidden(entry.name)]
+    if folders:
+        parts = (spark.read.format("binaryFile").option("recursiveFileLookup", recursive)
+                 .option("pathGlobFilter", "*.csv" if recursive else "*").load(folders))
+        export = F.col("path") if recursive else F.regexp_replace("path", "/[^/]*$", "")
+        name = F.element_at(F.split(export, "/"), -1)
+        manifest = manifest.unionByName(parts.select(
+            F.element_at(F.split("path", "/"), -1).alias("file_name"), "path",
+            F.col("length").alias("size_bytes"),
+            F.upper(F.regexp_replace(name, r"\.csv$", "")).alias("table_name"),
+            export.alias("export")))
+    exports = (manifest.groupBy("table_name").agg(F.count_distinct("export").alias("n"))
+               .orderBy("table_name").collect())
     if not exports:
         raise FileNotFoundError(f"no CSV export under {root}")
-    clashes = sorted(name for name, times in Counter(names.values()).items() if times > 1)
+    clashes = [row["table_name"] for row in exports if row["n"] > 1]
     if clashes:
         raise ValueError(f"several exports map to one table: {clashes}")
-    return spark.createDataFrame(
-        [(part.name, part.path, part.size, names[export])
-         for export, parts in exports.items() for part in parts],
-        "file_name string, path string, size_bytes bigint, table_name string")
+    return manifest.drop("export")
 
 
 def export_locations(manifest: DataFrame) -> dict[str, list[str]]:
     """Table name -> locations to read: a table folder as one path, else its files.
 
     Parts of a folder named ``<table>.csv`` collapse to the folder, so the
-    driver handles one path per export, not one per part file.
+    driver handles one path per export, not one per part file.  Exports without
+    a single byte have no location.  Raises ``ValueError`` for files that Spark's
+    readers would pass over because of their names.
     """
     parent = F.regexp_replace(F.col("path"), r"/[^/]*$", "")
     parent_name = F.element_at(F.split(parent, "/"), -1)
@@ -93,23 +96,30 @@ def export_locations(manifest: DataFrame) -> dict[str, list[str]]:
         F.upper(F.regexp_replace(parent_name, r"\.csv$", "")) == F.col("table_name"))
     where = F.when(in_table_folder, parent).otherwise(F.col("path"))
     out: dict[str, list[str]] = {}
-    for row in (manifest.select("table_name", where.alias("location")).distinct()
-                .orderBy("table_name", "location").collect()):
-        out.setdefault(row.table_name, []).append(row.location)
+    for row in (manifest.groupBy("table_name", where.alias("location"))
+                .agg(F.sum("size_bytes").alias("size")).orderBy("table_name", "location").collect()):
+        if is_hidden(row.location.rsplit("/", 1)[1]):
+            raise ValueError(f"Spark does not read {row.location}: rename it, so that it does not "
+                             "begin with an underscore or a dot")
+        out.setdefault(row.table_name, []).extend([row.location] if row["size"] else [])
     return out
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | None = None,
-             mode: str = "FAILFAST", multi_line: bool = True) -> DataFrame:
+             mode: str = "FAILFAST", multi_line: bool = True,
+             broken_column: str | None = None) -> DataFrame:
     """Read CSV exports with a header.
 
     With ``schema`` the header must name the declared columns in order and
     values are parsed to the declared types; a malformed value fails the
     read (``mode='FAILFAST'``).  Without it every column is inferred.
     Empty fields read as NULL.  Without ``multi_line`` fields must not hold
-    line breaks, and one large file is read by several tasks.
+    line breaks, and one large file is read by several tasks.  In the mode
+    ``PERMISSIVE`` the schema's ``broken_column`` gets the text of broken rows.
     """
     reader = spark.read.options(**CSV_OPTIONS).option("multiLine", multi_line)
+    if broken_column:
+        reader = reader.option("columnNameOfCorruptRecord", broken_column)
     if schema is not None:
         reader = (reader.schema(schema).option("enforceSchema", "false").option("mode", mode)
                   .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss"))
@@ -118,9 +128,26 @@ def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | N
     return reader.csv(paths)
 
 
-def read_text_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_text_csv(spark: SparkSession, paths: str | list[str], multi_line: bool = True) -> DataFrame:
     """Read CSV exports keeping every field as text, exactly as written."""
-    return spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(paths)
+    return (spark.read.options(**CSV_OPTIONS).option("inferSchema", "false")
+            .option("multiLine", multi_line).csv(paths))
+
+
+def has_line_breaks(table_name: str) -> bool:
+    """Whether fields of an export may hold line breaks, which keeps a file in one task."""
+    return table_name.lower() not in ONE_LINE_PER_ROW
+
+
+def read_declared(spark: SparkSession, name: str, paths: list[str],
+                  schema: StructType | None) -> DataFrame | None:
+    """An export by its declared types, if it has any.
+
+    One without a single byte is an empty table, or None if its columns are unknown.
+    """
+    if paths:
+        return read_csv(spark, paths, schema, multi_line=has_line_breaks(name))
+    return None if schema is None else spark.createDataFrame([], schema)
 
 
 def write_table(df: DataFrame, target: str, format: str = "parquet", table: bool = False,
@@ -144,11 +171,14 @@ def land_snapshot(spark: SparkSession, manifest: DataFrame, lake_root: str,
     The copy replaces the previous one (never appends), so a later load can
     be replayed from the lake.  Fields are kept as parsed text: quotes are
     resolved, line breaks, tabs and surrounding spaces kept; empty is NULL.
-    Returns ``(table_name, rows, columns)``.
+    Returns ``(table_name, rows, columns)``; an export without a single byte has
+    neither, and leaves an earlier copy as it is.
     """
     def copy(item: tuple[str, list[str]]) -> tuple[str, int, int]:
         name, paths = item
-        text = read_text_csv(spark, paths)
+        if not paths:
+            return name, 0, 0
+        text = read_text_csv(spark, paths, has_line_breaks(name))
         return name, write_table(text, f"{lake_root.rstrip('/')}/{name}"), len(text.columns)
 
     # Tables are independent: submit their copy jobs side by side so small
@@ -176,17 +206,18 @@ def load_raw(spark: SparkSession, manifest: DataFrame, raw_root: str,
     ``parallelism`` above one loads that many tables side by side, and a
     failure then stops the load once the tables in flight are done.  With
     ``lake_root`` the text snapshot is read and cast instead of parsing the
-    CSV again.  Returns ``(table_name, rows)``.
+    CSV again.  An export without a single byte gives an empty table, or none if
+    its columns are not declared.  Returns ``(table_name, rows)``.
     """
     def load(item: tuple[str, list[str]]) -> tuple[str, int]:
         name, paths = item
         schema = schemas.get(name.lower())
-        if lake_root is not None:
+        if paths and lake_root is not None:
             text = read_table(spark, f"{lake_root.rstrip('/')}/{name}")
             df = _cast_to(text, schema) if schema is not None else text
         else:
-            df = read_csv(spark, paths, schema, multi_line=name.lower() not in ONE_LINE_PER_ROW)
-        return name, write_table(df, f"{raw_root.rstrip('/')}/{name}")
+            df = read_declared(spark, name, paths, schema)
+        return name, 0 if df is None else write_table(df, f"{raw_root.rstrip('/')}/{name}")
 
     exports = list(export_locations(manifest).items())
     if parallelism <= 1:

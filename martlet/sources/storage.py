@@ -1,26 +1,28 @@
-"""Stored tables that a failed write leaves as they were.
-
-A table is a folder of versions (``version-00000001``, ...), and a version is a
-folder of loads (``part_load=1``, ...).  A write goes to a new folder whose name
-starts with an underscore, which readers skip, and one rename publishes it: as a
-new version when it replaces the table, as a new load when it adds to it.  A job
-that stops before the rename changes nothing, and no row is ever half there.
-
-The file system must rename folders in one step (HDFS, local disks and object
-stores with real folders do), and a table takes one writer at a time.  Replaced
-versions stay for readers that are still at work; ``replaced_versions`` lists
-them for removal.
+"""Stored tables that readers always find whole, on object stores too.
+
+A table is a folder of loads (``part_load=...``), each written once and never moved.
+Small record files in ``_records`` say which loads make up the table, with its
+columns.  The newest complete record counts: writing it is the one step that
+publishes a write, be it a new table, an added load or a rewritten one.  A job that
+stops before it changes nothing, and a record that was cut short is passed over.
+
+No folder is renamed, so the file system only has to show a small file whole once it
+is closed.  A table takes one writer at a time.  Loads that no record names any more
+stay for readers that are still at work; ``unused_loads`` lists them for removal.
 """
 
 from __future__ import annotations
 
-import re
+import json
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from martlet.sources.files import entries, file_system, is_hidden, publish
+from martlet.sources.files import create_text, delete_folder, entries, is_hidden, read_text
 
 # Partition columns that only serve storage; ``read_table`` leaves them out.
 LOAD_COLUMN = "part_load"
@@ -29,89 +31,190 @@ LOAD_COLUMN = "part_load"
 PARTITION_COLUMN = "part_month"
 
 
-def _numbers(spark: SparkSession, folder: str, name: str) -> list[int]:
-    """Numbers of the published folders ``<name><number>`` in ``folder``."""
-    numbers = []
-    for entry in entries(spark, folder):
-        if is_hidden(entry.name):
-            continue
-        found = re.fullmatch(re.escape(name) + r"(\d+)", entry.name)
-        if not found:
-            raise ValueError(f"{entry.path} does not belong to a stored table")
-        numbers.append(int(found[1]))
-    return sorted(numbers)
+@dataclass(frozen=True)
+class Record:
+    """What makes up a stored table.
+
+    ``schema`` includes the partition columns, ``added`` names the columns that later
+    loads brought, and ``source`` tells what a replaced table was made from.
+    """
+
+    schema: StructType
+    loads: tuple[str, ...] = ()
+    added: tuple[str, ...] = ()
+    partition_by: tuple[str, ...] = ()
+    format: str = "parquet"
+    options: dict[str, str] = field(default_factory=dict)
+    source: str | None = None
+
+    def to_text(self) -> str:
+        return json.dumps(vars(self) | {"schema": self.schema.jsonValue()})
+
+    @classmethod
+    def from_text(cls, text: str) -> Record:
+        made = json.loads(text)
+        return cls(**{name: tuple(value) if isinstance(value, list) else value
+                      for name, value in made.items()}
+                   | {"schema": StructType.fromJson(made["schema"])})
+
+
+def _load_path(path: str, load: str) -> str:
+    return f"{path.rstrip('/')}/{LOAD_COLUMN}={load}"
+
 
+def _record_files(spark: SparkSession, path: str) -> list[str]:
+    """Paths of all record files, newest first."""
+    return sorted((entry.path for entry in entries(spark, f"{path.rstrip('/')}/_records")
+                   if entry.name.endswith(".json")), reverse=True)
 
-def _version_path(path: str, number: int) -> str:
-    return f"{path.rstrip('/')}/version-{number:08d}"
 
+def current_record(spark: SparkSession, path: str) -> Record | None:
+    """The table's newest complete record, or None if nothing was published."""
+    for file in _record_files(spark, path):
+        try:
+            return Record.from_text(read_text(spark, file))
+        except ValueError:
+            continue  # its writer stopped midway
+    return None
 
-def current_version(spark: SparkSession, path: str) -> str | None:
-    """Folder of the table's newest version, or None if nothing was published."""
-    numbers = _numbers(spark, path, "version-")
-    return _version_path(path, numbers[-1]) if numbers else None
 
+def publish(spark: SparkSession, path: str, record: Record) -> None:
+    """Make ``record`` the table's current one."""
+    files = _record_files(spark, path)
+    number = int(files[0].rsplit("/", 1)[1].removesuffix(".json")) + 1 if files else 1
+    create_text(spark, f"{path.rstrip('/')}/_records/{number:08d}.json", record.to_text())
 
-def replaced_versions(spark: SparkSession, path: str) -> list[str]:
-    """Folders of all older versions, which no new reader uses."""
-    return [_version_path(path, number) for number in _numbers(spark, path, "version-")[:-1]]
 
+def unused_loads(spark: SparkSession, path: str) -> list[str]:
+    """Folders that no new reader uses: replaced, erased or never published loads."""
+    record = current_record(spark, path)
+    used = {f"{LOAD_COLUMN}={load}" for load in record.loads} if record else set()
+    return sorted(entry.path for entry in entries(spark, path)
+                  if entry.is_folder and not is_hidden(entry.name) and entry.name not in used)
 
-def _write(df: DataFrame, staged: str, load: str, target: str, format: str,
-           partition_by: Sequence[str], options: dict[str, str], keep_empty: bool) -> int:
-    """Write ``df`` to ``staged``/``load`` and publish ``staged``; returns its rows.
 
-    Rows are counted in the written files, so ``df`` is evaluated once.  A failed
-    or needless write removes the folder that it made.
+def _write(df: DataFrame, path: str, record: Record) -> int:
+    """Write ``df`` as a new load and publish ``record`` with it; returns its rows.
+
+    Rows are counted in the written files, so ``df`` is evaluated once.  A load that
+    fails or has no rows is removed again, and one without rows is not recorded.
     """
-    spark = df.sparkSession
-    done = False
+    spark, load = df.sparkSession, f"load-{uuid.uuid4().hex}"
+    folder, rows = _load_path(path, load), 0
     try:
-        df.write.format(format).partitionBy(*partition_by).options(**options).save(staged + load)
-        rows = (spark.read.format(format).schema(df.schema).options(**options)
-                .load(staged + load).count())
-        if rows or keep_empty:
-            publish(spark, staged, target)
-            done = True
-        return rows
+        (df.write.format(record.format).partitionBy(*record.partition_by)
+         .options(**record.options).save(folder))
+        rows = (spark.read.format(record.format).schema(df.schema).options(**record.options)
+                .load(folder).count())
     finally:
-        if not done:
-            system, made = file_system(spark, staged)
-            system.delete(made, True)
+        if not rows:
+            delete_folder(spark, folder)
+    publish(spark, path, replace(record, loads=(*record.loads, load)) if rows else record)
+    return rows
 
 
 def replace_table(df: DataFrame, path: str, format: str = "parquet",
-                  partition_by: Sequence[str] = (), **options: str) -> int:
-    """Replace rows and schema of the table at ``path``; returns the rows written.
+                  partition_by: Sequence[str] = (), source: str | None = None,
+                  **options: str) -> int:
+    """Replace rows and columns of the table at ``path``; returns the rows written.
 
-    ``df`` may read the table that it replaces.
+    ``df`` may read the table that it replaces.  ``source`` is kept in the record.
     """
-    numbers = _numbers(df.sparkSession, path, "version-")
-    return _write(df, f"{path.rstrip('/')}/_new-{uuid.uuid4().hex}", f"/{LOAD_COLUMN}=1",
-                  _version_path(path, numbers[-1] + 1 if numbers else 1), format, partition_by,
-                  options, True)
-
+    spark = df.sparkSession
+    if current_record(spark, path) is None:
+        for entry in entries(spark, path):
+            if not is_hidden(entry.name) and not entry.name.startswith(f"{LOAD_COLUMN}="):
+                raise ValueError(f"{entry.path} does not belong to a stored table")
+    return _write(df, path, Record(df.schema, partition_by=tuple(partition_by), format=format,
+                                   options=options, source=source))
 
-def add_to_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
-    """Add all rows of ``df`` to the Parquet table at ``path``, or none if it fails."""
-    version = current_version(df.sparkSession, path)
-    if version is None:
-        raise FileNotFoundError(f"no table at {path}")
-    load = _numbers(df.sparkSession, version, f"{LOAD_COLUMN}=")[-1] + 1
-    return _write(df, f"{version}/_new-{uuid.uuid4().hex}", "", f"{version}/{LOAD_COLUMN}={load}",
-                  "parquet", partition_by, {}, False)
 
+def add_to_table(df: DataFrame, path: str) -> int:
+    """Add all rows of ``df`` to the table at ``path``, or none if it fails.
 
-def read_stored(spark: SparkSession, path: str, format: str = "parquet",
-                **options: str) -> DataFrame:
-    """The newest version of a stored table with its storage columns."""
-    version = current_version(spark, path)
-    if version is None:
+    New columns are added to the table, NULL in the rows that it holds.  Columns that
+    were added before may be absent.  Raises ``ValueError`` if others are, or if a
+    column has another type.
+    """
+    record = _needed_record(df.sparkSession, path)
+    stored = {f.name: f.dataType for f in record.schema.fields}
+    new = {f.name: f.dataType for f in df.schema.fields}
+    wrong = sorted(name for name in stored if name not in record.added and name not in new) + sorted(
+        name for name in new if name in stored and stored[name] != new[name])
+    if wrong:
+        raise ValueError(f"columns {wrong} of the load are absent or differ in type from the "
+                         f"table {path}; nothing added")
+    added = [f for f in df.schema.fields if f.name not in stored]
+    data = [f for f in record.schema.fields if f.name not in record.partition_by]
+    last = [f for f in record.schema.fields if f.name in record.partition_by]
+    return _write(df, path, replace(record, schema=StructType(data + added + last),
+                                    added=(*record.added, *(f.name for f in added))))
+
+
+def erase_rows(spark: SparkSession, path: str, erased: Column | DataFrame) -> int:
+    """Erase rows from the table at ``path``; returns how many.
+
+    ``erased`` is a condition, or a table of keys whose columns the rows are matched
+    by.  Only loads that hold such rows are written anew.  Their old files are
+    ``unused_loads`` from then on, to be removed by you once readers are done.
+    """
+    record = _needed_record(spark, path)
+    stored = read_stored(spark, path)
+    if isinstance(erased, DataFrame):
+        hits = stored.join(erased, erased.columns, "left_semi")
+    else:
+        hits = stored.where(erased)
+    found = {row[LOAD_COLUMN]: row["count"] for row in hits.groupBy(LOAD_COLUMN).count().collect()}
+    if not found:
+        return 0
+    rest = stored.where(F.col(LOAD_COLUMN).isin(list(found)))
+    if isinstance(erased, DataFrame):
+        rest = rest.join(erased, erased.columns, "left_anti")
+    else:
+        rest = rest.where(~F.coalesce(erased, F.lit(False)))
+    untouched = tuple(load for load in record.loads if load not in found)
+    _write(rest.select(record.schema.names), path, replace(record, loads=untouched))
+    return sum(found.values())
+
+
+def _needed_record(spark: SparkSession, path: str) -> Record:
+    record = current_record(spark, path)
+    if record is None:
         raise FileNotFoundError(f"no table at {path}")
-    return spark.read.format(format).options(**options).load(version)
-
-
-def read_table(spark: SparkSession, path: str, format: str = "parquet",
-               **options: str) -> DataFrame:
-    """The newest version of a stored table, as it was written."""
-    return read_stored(spark, path, format, **options).drop(LOAD_COLUMN, PARTITION_COLUMN)
+    return record
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The stored table with its storage columns."""
+    record = _needed_record(spark, path)
+    if not record.loads:
+        return spark.createDataFrame(
+            [], StructType([*record.schema.fields, StructField(LOAD_COLUMN, StringType())]))
+    return (spark.read.format(record.format).schema(record.schema)
+            .options(**record.options).option("basePath", path)
+            .load([_load_path(path, load) for load in record.loads]))
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The stored table as it was written."""
+    return read_stored(spark, path).drop(LOAD_COLUMN, PARTITION_COLUMN)
+
+
+def table_query(spark: SparkSession, path: str) -> str:
+    """SQL that reads the Parquet table as it is now, for views in a catalog."""
+    record = _needed_record(spark, path)
+    fields = [f for f in record.schema.fields if f.name != PARTITION_COLUMN]
+
+    def select(present: Sequence[str], source: str) -> str:
+        return "SELECT " + ", ".join(
+            f"`{f.name}`" if f.name in present
+            else f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields) + source
+
+    if not record.loads:
+        return select([], " WHERE false")
+    names, parts = record.schema.names, []
+    for load in record.loads:
+        folder = _load_path(path, load)
+        present = spark.read.parquet(folder).columns if record.added else names
+        parts.append(select(present, f" FROM parquet.`{folder}`"))
+    return " UNION ALL ".join(parts)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from martlet.plans.materialize import append_new, merge_by_key, refresh
 from martlet.sources import storage
 from martlet.sources.landing import source_manifest, write_table
-from martlet.sources.storage import read_table, replaced_versions
+from martlet.sources.storage import erase_rows, read_table, unused_loads
 
 
 def facts(spark, first, last):
@@ -62,17 +62,67 @@ def test_stopped_write_keeps_the_table_and_a_rerun_completes_it(spark, tmp_path,
         assert ids(spark, path) == sorted([*range(20)] * 2)
 
 
-def test_replaced_versions_are_listed_and_strange_folders_refused(spark, tmp_path):
+def test_unused_loads_are_listed_and_strange_folders_refused(spark, tmp_path):
     path = str(tmp_path / "table")
     for last in (1, 2, 3):
         refresh(facts(spark, 0, last), path)
-    assert [os.path.basename(p) for p in replaced_versions(spark, path)] == [
-        "version-00000001", "version-00000002"]
+    assert len(unused_loads(spark, path)) == 2
     spark.range(3).write.parquet(str(tmp_path / "plain"))
     with pytest.raises(ValueError):
         refresh(facts(spark, 0, 1), str(tmp_path / "plain"))
 
 
+def test_no_folder_is_renamed_and_a_cut_record_is_passed_over(spark, tmp_path):
+    path = tmp_path / "table"
+    refresh(facts(spark, 0, 5), str(path))
+    reader = read_table(spark, str(path))
+    folders = {p: os.stat(p).st_ino for p in path.iterdir()}
+    append_new(spark, facts(spark, 0, 9), str(path), "k")
+    assert folders.items() <= {p: os.stat(p).st_ino for p in path.iterdir()}.items()
+    newest = max((path / "_records").glob("*.json"))
+    text = newest.read_text()
+    (path / "_records" / "00000009.json").write_text(text[:len(text) // 2])
+    assert ids(spark, str(path)) == sorted([*range(9)] * 2)
+    refresh(facts(spark, 20, 22), str(path))
+    assert ids(spark, str(path)) == [20, 20, 21, 21]
+    assert reader.count() == 10  # one who began on the old rows finishes on them
+
+
+@pytest.mark.parametrize("month_of", [None, "at"])
+def test_new_columns_are_added_and_old_types_kept(spark, tmp_path, month_of):
+    path = str(tmp_path / "table")
+
+    def load(df):
+        return append_new(spark, df, path, "k", month_of=month_of).rows_added
+
+    old, new = facts(spark, 0, 3), facts(spark, 2, 5).withColumn("channel", F.lit("web"))
+    assert [load(df) for df in (old, new, new, old, facts(spark, 5, 6))] == [6, 4, 0, 0, 2]
+    table = read_table(spark, path)
+    assert table.columns == ["k", "id", "at", "n", "channel"]
+    assert {(r.id, r.channel) for r in table.collect()} == {
+        (0, None), (1, None), (2, None), (3, "web"), (4, "web"), (5, None)}
+    for wrong in (facts(spark, 7, 8).withColumn("n", F.lit("1")), facts(spark, 7, 8).drop("n"),
+                  new.withColumn("channel", F.lit(1))):
+        with pytest.raises(ValueError):
+            load(wrong)
+    assert read_table(spark, path).count() == 12
+
+
+def test_erasing_rewrites_only_the_loads_that_hold_the_rows(spark, tmp_path):
+    path = str(tmp_path / "table")
+    for first in (0, 10, 20):
+        append_new(spark, facts(spark, first, first + 10), path, "k", month_of="at")
+    before = set(storage.current_record(spark, path).loads)
+    keys = spark.createDataFrame([(11,), (12,), (99,)], "id long")
+    assert [erase_rows(spark, path, keys) for _ in range(2)] == [4, 0]
+    assert len(before & set(storage.current_record(spark, path).loads)) == 2
+    assert erase_rows(spark, path, F.col("id") >= 13) == 34
+    assert ids(spark, path) == sorted([*range(11)] * 2)
+    assert erase_rows(spark, path, F.lit(True)) == 22
+    assert ids(spark, path) == [] and read_table(spark, path).columns == ["k", "id", "at", "n"]
+    assert append_new(spark, facts(spark, 0, 2), path, "k", month_of="at").rows_added == 4
+
+
 def test_full_refresh_drops_gathered_rows(spark, tmp_path):
     path = str(tmp_path / "table")
     append_new(spark, facts(spark, 0, 5), path, "k", month_of="at")
