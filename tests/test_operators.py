@@ -240,3 +240,18 @@ def test_a_large_one_line_export_splits_and_reads_back(spark, sf_small, tmp_path
         assert back.exceptAll(items).count() == items.exceptAll(back).count() == 0
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_all_checks_of_a_table_share_one_shuffle(spark):
+    from martlet.operators.checks import Check, run_checks
+
+    table = spark.range(9).selectExpr("id % 4 AS a", "nullif(id % 3, 0) AS b")
+    checks = [Check("t", "unique", ("a",)), Check("t", "unique", ("b",)), Check("t", "not_null", ("b",)),
+              Check("t", "unique_combination", ("a", "b")), Check("t", "not_null", ("a",))]
+    report = run_checks(spark, {"t": table}, checks)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    # One by check and value, one small one by check.
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert {(r["check"], r["columns"]): r.failures for r in report.collect()} == {
+        ("unique", "a"): 4, ("unique", "b"): 2, ("not_null", "b"): 3, ("not_null", "a"): 0,
+        ("unique_combination", "a,b"): 0}
