@@ -9,7 +9,6 @@ every (context, byte) pair is worked out once, and scoring is a table lookup.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -25,7 +24,6 @@ ORDER = 3
 SAMPLE_PER_LANGUAGE = 2_000
 #: Contexts of two and more bytes seen less often are left out of the trees.
 MIN_CONTEXT = 4
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
@@ -166,7 +164,7 @@ class ContextTrees:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language of the shortest code and its posterior probability."""
-        if text is None or not self.langs or not LETTER.search(text):
+        if text is None or not self.langs or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         bits = self.bits(text)
         best = int(bits.argmin())
