@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martlet.operators.joins import BROADCAST_ROW_LIMIT
 from martlet.operators.versions import current_orders, distinct_rows
 from martlet.plans.orders import (CURRENT_ORDERS_CTE, days_between, is_late, month_of,
                                   person_orders, seconds_between)
@@ -227,7 +228,11 @@ def category_review_scores(reviews: DataFrame, items: DataFrame, products: DataF
 
 def price_outliers_by_category(items: DataFrame, products: DataFrame, z_limit: float = 4.0,
                                min_lines: int = 30) -> DataFrame:
-    """Item lines whose price lies more than ``z_limit`` deviations from the category mean."""
+    """Item lines whose price lies more than ``z_limit`` deviations from the category mean.
+
+    The figures of the categories go to the lines, which then need no shuffle by
+    category, if products prove that the categories are few.
+    """
     lines = (items.distinct()
              .join(products.where(F.col("product_category_name").isNotNull())
                    .select("product_id", F.col("product_category_name").alias("category")),
@@ -237,6 +242,9 @@ def price_outliers_by_category(items: DataFrame, products: DataFrame, z_limit: f
              .agg(F.count(F.lit(1)).alias("_n"), F.avg(price).alias("_mean"),
                   F.stddev_pop(price).alias("_sd"))
              .where((F.col("_n") >= min_lines) & (F.col("_sd") > 0)))
+    categories = products.select("product_category_name").distinct()
+    if categories.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT:
+        stats = F.broadcast(stats)
     scored = lines.join(stats, "category").withColumn(
         "z", (price - F.col("_mean")) / F.col("_sd"))
     return scored.where(F.abs("z") > z_limit).select(
