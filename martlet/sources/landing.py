@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martlet.sources.files import entries, is_hidden
+from martlet.sources.split_csv import read_split_csv
 from martlet.sources.storage import read_table, replace_table
 
 # Reader options for the exports: header line, RFC 4180 quoting (fields may
@@ -29,17 +30,21 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
-
-# Exports without free text hold no line breaks within fields, so large files
-# of theirs split into several tasks.
+# Exports without free text hold no line breaks within fields, so Spark's reader
+# splits large files of theirs into several tasks.
 ONE_LINE_PER_ROW = frozenset({
     "shop_customers", "shop_orders", "order_items", "order_payments", "shop_products",
     "shop_sellers", "category_translation",
 })
 
 
+#: Files above this size are read by several tasks, whatever their fields hold.
+SPLIT_ABOVE_BYTES = 256 * 1024 * 1024
+
+
 def _table_name(file_name: str) -> str:
     return file_name.removesuffix(".csv").upper()
 
@@ -121,8 +126,7 @@ def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | N
     if broken_column:
         reader = reader.option("columnNameOfCorruptRecord", broken_column)
     if schema is not None:
-        reader = (reader.schema(schema).option("enforceSchema", "false").option("mode", mode)
-                  .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss"))
+        reader = reader.schema(schema).option("enforceSchema", "false").option("mode", mode)
     else:
         reader = reader.option("inferSchema", "true")
     return reader.csv(paths)
@@ -139,12 +143,21 @@ def has_line_breaks(table_name: str) -> bool:
     return table_name.lower() not in ONE_LINE_PER_ROW
 
 
+def needs_splitting(spark: SparkSession, table_name: str, paths: list[str]) -> bool:
+    """Whether an export has a file that is too large for one task but may hold line breaks."""
+    return has_line_breaks(table_name) and bool(
+        spark.read.format("binaryFile").load(paths).where(F.col("length") > SPLIT_ABOVE_BYTES)
+        .select("path").take(1))
+
+
 def read_declared(spark: SparkSession, name: str, paths: list[str],
                   schema: StructType | None) -> DataFrame | None:
     """An export by its declared types, if it has any.
 
     One without a single byte is an empty table, or None if its columns are unknown.
     """
+    if paths and schema is not None and needs_splitting(spark, name, paths):
+        return read_split_csv(spark, paths, schema, CSV_OPTIONS)
     if paths:
         return read_csv(spark, paths, schema, multi_line=has_line_breaks(name))
     return None if schema is None else spark.createDataFrame([], schema)
@@ -178,7 +191,10 @@ def land_snapshot(spark: SparkSession, manifest: DataFrame, lake_root: str,
         name, paths = item
         if not paths:
             return name, 0, 0
-        text = read_text_csv(spark, paths, has_line_breaks(name))
+        if needs_splitting(spark, name, paths):
+            text = read_split_csv(spark, paths, None, CSV_OPTIONS)
+        else:
+            text = read_text_csv(spark, paths, has_line_breaks(name))
         return name, write_table(text, f"{lake_root.rstrip('/')}/{name}"), len(text.columns)
 
     # Tables are independent: submit their copy jobs side by side so small
