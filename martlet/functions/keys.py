@@ -51,3 +51,12 @@ def row_fingerprint(*cols: str | Column) -> Column:
     """
     packed = F.struct(*[_as_column(c).cast("string").alias(f"v{at}") for at, c in enumerate(cols)])
     return F.sha2(F.to_json(packed, {"ignoreNullFields": "false"}), 256)
+
+
+def pseudonym(value: str | Column, secret: str) -> Column:
+    """A stand-in for an id that only those who know ``secret`` can compute.
+
+    Equal ids get equal pseudonyms, different ones different ones; NULL stays NULL.
+    """
+    inner = F.sha2(F.concat(F.lit(secret), _as_column(value).cast("string")), 256)
+    return F.sha2(F.concat(F.lit(secret), inner), 256)

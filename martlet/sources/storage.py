@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,13 +30,19 @@ LOAD_COLUMN = "part_load"
 # key share that timestamp, so a load only has to compare keys within its months.
 PARTITION_COLUMN = "part_month"
 
+#: No two files of a merged table are together smaller than this.
+SMALL_FILE_BYTES = 128 * 1024 * 1024
+MERGED_FILE_BYTES = 512 * 1024 * 1024
+LARGEST_FILE_BYTES = 1024 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Record:
     """What makes up a stored table.
 
     ``schema`` includes the partition columns, ``added`` names the columns that later
-    loads brought, and ``source`` tells what a replaced table was made from.
+    loads brought, and ``source`` tells what a replaced table was made from.  The files
+    of ``merged`` loads are not divided by the partition columns but hold them.
     """
 
     schema: StructType
@@ -46,6 +52,11 @@ class Record:
     format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
     source: str | None = None
+    merged: tuple[str, ...] = ()
+
+    def without(self, loads: Collection[str]) -> Record:
+        return replace(self, loads=tuple(load for load in self.loads if load not in loads),
+                       merged=tuple(load for load in self.merged if load not in loads))
 
     def to_text(self) -> str:
         return json.dumps(vars(self) | {"schema": self.schema.jsonValue()})
@@ -93,7 +104,7 @@ def unused_loads(spark: SparkSession, path: str) -> list[str]:
                   if entry.is_folder and not is_hidden(entry.name) and entry.name not in used)
 
 
-def _write(df: DataFrame, path: str, record: Record) -> int:
+def _write(df: DataFrame, path: str, record: Record, merged: bool = False) -> int:
     """Write ``df`` as a new load and publish ``record`` with it; returns its rows.
 
     Rows are counted in the written files, so ``df`` is evaluated once.  A load that
@@ -102,14 +113,17 @@ def _write(df: DataFrame, path: str, record: Record) -> int:
     spark, load = df.sparkSession, f"load-{uuid.uuid4().hex}"
     folder, rows = _load_path(path, load), 0
     try:
-        (df.write.format(record.format).partitionBy(*record.partition_by)
+        (df.write.format(record.format).partitionBy(*(() if merged else record.partition_by))
          .options(**record.options).save(folder))
         rows = (spark.read.format(record.format).schema(df.schema).options(**record.options)
                 .load(folder).count())
     finally:
         if not rows:
             delete_folder(spark, folder)
-    publish(spark, path, replace(record, loads=(*record.loads, load)) if rows else record)
+    if rows:
+        record = replace(record, loads=(*record.loads, load),
+                         merged=(*record.merged, load) if merged else record.merged)
+    publish(spark, path, record)
     return rows
 
 
@@ -172,11 +186,53 @@ def erase_rows(spark: SparkSession, path: str, erased: Column | DataFrame) -> in
         rest = rest.join(erased, erased.columns, "left_anti")
     else:
         rest = rest.where(~F.coalesce(erased, F.lit(False)))
-    untouched = tuple(load for load in record.loads if load not in found)
-    _write(rest.select(record.schema.names), path, replace(record, loads=untouched))
+    _write(rest.select(record.schema.names), path, record.without(found))
     return sum(found.values())
 
 
+def data_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files that a reader of the table needs: their load, path and size in bytes."""
+    record = _needed_record(spark, path)
+    if not record.loads:
+        return spark.createDataFrame([], f"{LOAD_COLUMN} string, path string, bytes bigint")
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+            .load([_load_path(path, load) for load in record.loads])
+            .select(F.regexp_extract("path", f"{LOAD_COLUMN}=([^/]+)", 1).alias(LOAD_COLUMN),
+                    "path", F.col("length").alias("bytes")))
+
+
+def merge_files(spark: SparkSession, path: str) -> bool:
+    """Merge the table's small files into few large ones; returns whether there were any.
+
+    Afterwards no two files are together smaller than ``SMALL_FILE_BYTES`` and none is
+    larger than ``LARGEST_FILE_BYTES``.  Only loads that hold files outside these bounds
+    are written anew, in one step, and no row changes.  Merged files are no longer
+    divided by the partition columns but sorted by them, so that readers can still skip
+    most of a file.
+    """
+    files = data_files(spark, path)
+    smallest = [row["bytes"] for row in files.orderBy("bytes").select("bytes").take(2)]
+    unfit = (F.col("bytes") < SMALL_FILE_BYTES) | (F.col("bytes") > LARGEST_FILE_BYTES)
+    too_large = files.where(F.col("bytes") > LARGEST_FILE_BYTES).take(1)
+    if not too_large and (len(smallest) < 2 or sum(smallest) >= SMALL_FILE_BYTES):
+        return False
+    loads = {row[LOAD_COLUMN]: row["total"] for row in
+             files.groupBy(LOAD_COLUMN).agg(F.sum("bytes").alias("total"), F.max(unfit).alias("unfit"))
+             .where("unfit").collect()}
+    record = _needed_record(spark, path)
+    rows = (read_stored(spark, path).where(F.col(LOAD_COLUMN).isin(list(loads)))
+            .select(record.schema.names))
+    n_files = -(-sum(loads.values()) // MERGED_FILE_BYTES)
+    if record.partition_by:
+        # The hash divides a month that fills more than one file.
+        rows = (rows.repartitionByRange(n_files, *record.partition_by, F.xxhash64(*rows.columns))
+                .sortWithinPartitions(*record.partition_by))
+    else:
+        rows = rows.repartition(n_files)
+    _write(rows, path, record.without(loads), merged=bool(record.partition_by))
+    return True
+
+
 def _needed_record(spark: SparkSession, path: str) -> Record:
     record = current_record(spark, path)
     if record is None:
@@ -190,9 +246,15 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     if not record.loads:
         return spark.createDataFrame(
             [], StructType([*record.schema.fields, StructField(LOAD_COLUMN, StringType())]))
-    return (spark.read.format(record.format).schema(record.schema)
-            .options(**record.options).option("basePath", path)
-            .load([_load_path(path, load) for load in record.loads]))
+
+    def read(loads: Collection[str]) -> DataFrame:
+        return (spark.read.format(record.format).schema(record.schema)
+                .options(**record.options).option("basePath", path)
+                .load([_load_path(path, load) for load in loads]))
+
+    divided = record.without(record.merged).loads
+    parts = [read(loads) for loads in (divided, record.merged) if loads]
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

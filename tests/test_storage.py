@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from martlet.plans.materialize import append_new, merge_by_key, refresh
 from martlet.sources import storage
 from martlet.sources.landing import source_manifest, write_table
-from martlet.sources.storage import erase_rows, read_table, unused_loads
+from martlet.sources.storage import data_files, erase_rows, merge_files, read_table, unused_loads
 
 
 def facts(spark, first, last):
@@ -123,6 +123,47 @@ def test_erasing_rewrites_only_the_loads_that_hold_the_rows(spark, tmp_path):
     assert append_new(spark, facts(spark, 0, 2), path, "k", month_of="at").rows_added == 4
 
 
+@pytest.mark.parametrize("month_of", [None, "at"])
+def test_merged_files_hold_the_same_rows_and_take_further_loads(spark, tmp_path, month_of):
+    path = str(tmp_path / "table")
+
+    def load(first, last, **columns):
+        df = facts(spark, first, last).withColumns(columns)
+        return append_new(spark, df, path, "k", month_of=month_of).rows_added
+
+    for first in (0, 10, 20):
+        load(first, first + 10)
+    load(30, 32, channel=F.lit("web"))
+    before = sorted(map(repr, read_table(spark, path).collect()))
+    assert data_files(spark, path).count() >= 4
+    assert [merge_files(spark, path) for _ in range(2)] == [True, False]
+    assert data_files(spark, path).count() == 1
+    assert sorted(map(repr, read_table(spark, path).collect())) == before
+    assert [load(0, 32), load(25, 40)] == [0, 16]
+    view = spark.sql(storage.table_query(spark, path))
+    assert sorted(r.id for r in view.collect()) == ids(spark, path) == sorted([*range(40)] * 2)
+    assert erase_rows(spark, path, F.col("id") < 35) == 70
+    assert merge_files(spark, path) or data_files(spark, path).count() == 1
+    assert ids(spark, path) == sorted([*range(35, 40)] * 2)
+
+
+def test_large_files_are_left_alone_and_too_large_ones_divided(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "table")
+    refresh(spark.range(0, 40000, 1, 1).select(F.sha2(F.col("id").cast("string"), 256).alias("k")), path)
+    size = data_files(spark, path).first()["bytes"]
+    monkeypatch.setattr(storage, "SMALL_FILE_BYTES", size // 8)
+    monkeypatch.setattr(storage, "MERGED_FILE_BYTES", size // 4 + 1)
+    assert not merge_files(spark, path)
+    monkeypatch.setattr(storage, "LARGEST_FILE_BYTES", size // 2)
+    assert [merge_files(spark, path) for _ in range(2)] == [True, False]
+    assert data_files(spark, path).count() == 4 and read_table(spark, path).distinct().count() == 40000
+    large = set(storage.current_record(spark, path).loads)
+    for n in (1, 2):
+        storage.add_to_table(spark.range(n).select(F.col("id").cast("string").alias("k")), path)
+    assert merge_files(spark, path)
+    assert large < set(storage.current_record(spark, path).loads)
+
+
 def test_full_refresh_drops_gathered_rows(spark, tmp_path):
     path = str(tmp_path / "table")
     append_new(spark, facts(spark, 0, 5), path, "k", month_of="at")
