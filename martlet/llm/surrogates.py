@@ -1,7 +1,8 @@
 """Surrogates for personal data: consistent stand-ins of the same kind and form.
 
-E-mail addresses, phone, card and IP numbers and titled names are replaced by
-stand-ins drawn with a secret key.  One original always gets one stand-in, in
+E-mail and IP addresses, phone, card and account numbers and names are replaced by
+stand-ins drawn with a secret key.  Names are found after a title or by a common first
+name.  One original always gets one stand-in, in
 every document and however it is spelt, and two originals never share one.  All
 steps are DataFrame operations.
 """
@@ -29,12 +30,41 @@ NATIONAL = (r"(?<![\w.,+/(-])(?:(?:1[ .-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-
 # Country codes and trunk zeros, which stand-ins keep.
 PREFIX = (r"^0|^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})")
 CARD = r"(?<![\w-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])"
-# Titles tell the gender; a name follows in capitalised words.
+# All eight groups, or fewer around a double colon; times and code hold neither.
+IPV6 = (r"(?<![\w:])(?:(?:[0-9A-Fa-f]{1,4}:){7}|(?=[A-Fa-f:]*[0-9])(?:[0-9A-Fa-f]{1,4}:){1,6}"
+        r"(?::[0-9A-Fa-f]{1,4}){0,5}:)[0-9A-Fa-f]{1,4}(?![\w:])")
+IBAN = (r"(?<![\w-])(?=[A-Z]{2}\d\d(?:[A-Z ]{0,6}\d){8})[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}"
+        r"(?: ?\d{1,3})?(?![\w-])")
+
+# Titles tell the gender, or else the first name does.
 MALE_TITLES = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Г-н")
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Г-жа")
-NAME = (r"(?<![\p{L}-])(?:" + "|".join(MALE_TITLES + FEMALE_TITLES)
-        + r")\.? \p{Lu}[\p{Ll}'-]++(?: \p{Lu}[\p{Ll}'-]++){0,2}")
-ENTITY = "|".join((EMAIL, IPV4, PHONE, CARD, NATIONAL, NAME))
+OTHER_TITLES = ("Dr", "Prof", "Professor", "Doctor")
+PARTICLES = ("von", "van", "der", "den", "zu", "de", "del", "della", "di", "da", "dos", "la", "le")
+# Common first names that are no ordinary words; they show a name without a title.
+MEN = ("Ahmed", "Andrew", "Anthony", "Antonio", "Brian", "Carlos", "Charles", "Christopher", "Daniel",
+       "David", "Edward", "Erik", "Felix", "George", "Giovanni", "Hans", "James", "Jean", "John",
+       "Jonas", "Joseph", "José", "João", "Jürgen", "Kevin", "Klaus", "Luis", "Matthew", "Michael",
+       "Mohammed", "Paul", "Pedro", "Peter", "Pierre", "Richard", "Robert", "Stefan", "Steven",
+       "Thomas", "Walter", "William", "Александр", "Дмитрий", "Иван", "Михаил", "Сергей")
+WOMEN = ("Alice", "Ana", "Anna", "Barbara", "Carmen", "Elena", "Elizabeth", "Emily", "Emma", "Fatima",
+         "Helen", "Jennifer", "Jessica", "Julia", "Karen", "Katrin", "Laura", "Linda", "Lisa", "Lucia",
+         "Margaret", "Maria", "Marie", "Mary", "Monika", "Nancy", "Olga", "Patricia", "Sandra",
+         "Sarah", "Sofia", "Sophie", "Susan", "Ursula", "Анна", "Елена", "Мария", "Наталья", "Ольга")
+
+
+def any_case(words: tuple[str, ...]) -> str:
+    """A pattern of the words as they are and in capitals."""
+    return "(?:" + "|".join(dict.fromkeys(words + tuple(word.upper() for word in words))) + ")"
+
+
+TITLE = any_case(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES)
+LINK = f"(?:{any_case(PARTICLES)} )" + "{0,2}"
+# An initial or a capitalised word, without the 's of a genitive.
+WORD = (r"(?:\p{Lu}\.|\p{Lu}(?:\p{L}++|(?=['’]\p{Lu}))(?:['’-](?![sS](?!\p{L}))\p{L}++)*+)")
+NAME = (rf"(?<![\p{{L}}-])(?=\p{{Lu}})(?:{TITLE}\.? (?:{TITLE}\.? )?{LINK}{WORD}(?: {LINK}{WORD}){{0,2}}"
+        rf"|{any_case(MEN + WOMEN)}(?: {LINK}{WORD}){{1,2}})")
+ENTITY = "|".join((EMAIL, IPV6, IPV4, PHONE, IBAN, CARD, NATIONAL, NAME))
 
 #: Stand-ins of a number that have its length; later ones grow by a digit each.
 SAME_LENGTH_ATTEMPTS = 4
@@ -48,11 +78,15 @@ MALE_CYRILLIC = ("Антон", "Борис", "Виктор", "Глеб", "Ден
                  "Максим", "Никита", "Олег", "Павел", "Роман", "Степан", "Юрий")
 FEMALE_CYRILLIC = ("Алина", "Белла", "Вера", "Галина", "Дарья", "Елена", "Жанна", "Зоя", "Ирина",
                    "Ксения", "Лариса", "Марина", "Нина", "Ольга", "Полина", "Юлия")
-# Syllables that family names are made of.
-LATIN_SYLLABLES = ("ba", "den", "fel", "gor", "han", "kel", "lin", "mar", "nor", "pel", "ran",
-                   "sel", "tor", "ven", "wil", "zan")
-CYRILLIC_SYLLABLES = ("ба", "вел", "гор", "дан", "жел", "зор", "кар", "лен", "мар", "нов", "пел",
-                      "ран", "сол", "тор", "фед", "хор")
+# Family names are made of a beginning and an ending.
+LATIN_BEGINNINGS = ("Alder", "Berg", "Brand", "Eller", "Falken", "Green", "Hart", "Holm", "Kings",
+                    "Linden", "Marsh", "North", "Rosen", "Stein", "West", "Winter")
+LATIN_ENDINGS = ("bach", "berg", "by", "dale", "feld", "ford", "hall", "hoff", "ley", "man", "more",
+                 "stad", "stone", "ton", "well", "wood")
+CYRILLIC_BEGINNINGS = ("Бел", "Вер", "Гор", "Дан", "Жел", "Зор", "Кар", "Лен", "Мар", "Нов", "Пав",
+                       "Ром", "Сол", "Тар", "Фед", "Хар")
+CYRILLIC_ENDINGS = ("авенко", "аченко", "баченко", "диенко", "енко", "есенко", "иенко", "иленко",
+                    "именко", "иченко", "овенко", "оленко", "оненко", "ченко", "шенко", "юченко")
 
 
 def pick(values: tuple[str, ...], digest: Column, at: int) -> Column:
@@ -86,11 +120,35 @@ def with_check_digit(number: Column) -> Column:
     return F.concat(F.regexp_replace(number, "[0-9]$", ""), F.pmod(-rest, F.lit(10)).cast("string"))
 
 
+def with_check_number(account: Column) -> Column:
+    """An international account number with the check digits that belong to it."""
+    def add(total: Column, char: Column) -> Column:
+        value = F.conv(char, 36, 10).cast("int")
+        return (total * F.when(value < 10, 10).otherwise(100) + value) % 97
+
+    country, rest = F.substring(account, 1, 2), F.substring(account, 5, 64)
+    left = F.aggregate(F.split(F.concat(rest, country, F.lit("00")), ""), F.lit(0), add)
+    return F.concat(country, F.lpad((98 - left).cast("string"), 2, "0"), rest)
+
+
+def is_ipv4(original: Column) -> Column:
+    return original.rlike(r"^\d{1,3}(\.\d{1,3}){3}$")
+
+
+def is_account(original: Column) -> Column:
+    return original.rlike("^[A-Z]{2}[0-9]{2}")
+
+
+def is_kept(word: Column) -> Column:
+    """Whether a word of a name stays: titles and particles."""
+    return word.rlike(rf"^(?:{TITLE}\.?|{any_case(PARTICLES)})$")
+
+
 def parts_of(original: Column) -> Column:
     """The (kind, scope, value) that an entity's stand-in is drawn from, in order.
 
-    All spellings of an entity have the same parts: addresses in lower case,
-    numbers without separators.  A name's family name is a part of its own;
+    All spellings of an entity have the same parts: addresses and names in lower
+    case, numbers without separators.  A name's family name is a part of its own;
     first names are told apart within their family.
     """
     def part(kind: Column, value: Column, scope: Column) -> Column:
@@ -99,14 +157,18 @@ def parts_of(original: Column) -> Column:
     def single(kind: str | Column, value: Column) -> Column:
         return F.array(part(F.lit(kind), value, F.lit("")))
 
-    words = F.split(original, " ")
-    title = F.regexp_replace(words[0], r"\.$", "")
-    gender = F.when(title.isin(*FEMALE_TITLES), "woman").otherwise("man")
+    title = F.regexp_replace(F.substring_index(original, " ", 1), r"\.$", "")
+    words = F.transform(F.filter(F.split(original, " "), lambda word: ~is_kept(word)), F.lower)
+    gender = (F.when(title.rlike(f"^{any_case(FEMALE_TITLES)}$"), "woman")
+              .when(title.rlike(f"^{any_case(MALE_TITLES)}$"), "man")
+              .when(words[0].isin([name.lower() for name in WOMEN]), "woman").otherwise("man"))
     family = F.element_at(words, -1)
-    first = F.slice(words, F.lit(2), F.greatest(F.size(words) - 2, F.lit(0)))
+    first = F.slice(words, F.lit(1), F.size(words) - 1)
     digits = F.regexp_replace(original, "[^0-9]", "")
     return (F.when(original.contains("@"), single("email", F.lower(original)))
-            .when(original.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), single("address", original))
+            .when(original.contains(":"), single("address6", F.lower(original)))
+            .when(is_ipv4(original), single("address", original))
+            .when(is_account(original), single("account", F.replace(original, F.lit(" "), F.lit(""))))
             .when(original.startswith("+"), single("phone", F.concat(F.lit("+"), digits)))
             .when(original.rlike("^[(0-9]"),
                   single(F.when(F.length(digits) < 13, "phone").otherwise("card"), digits))
@@ -129,11 +191,15 @@ def stand_in(attempt: Column, key: str) -> Column:
         return F.concat_ws("-", *(F.when(attempt >= at, F.when(cyrillic, pick(other, digest, at + 1))
                                          .otherwise(pick(latin, digest, at + 1))) for at in range(6)))
 
-    family = F.initcap(F.concat_ws("", *(
-        F.when(attempt >= at - 6, F.when(cyrillic, pick(CYRILLIC_SYLLABLES, digest, at + 1))
-               .otherwise(pick(LATIN_SYLLABLES, digest, at + 1))) for at in range(1, 10))))
+    # Two names joined by a hyphen, then three and more.
+    family = F.concat_ws("-", *(F.when(attempt >= at - 1, F.when(
+        cyrillic, F.concat(pick(CYRILLIC_BEGINNINGS, digest, 2 * at + 1),
+                           pick(CYRILLIC_ENDINGS, digest, 2 * at + 2))).otherwise(
+        F.concat(pick(LATIN_BEGINNINGS, digest, 2 * at + 1), pick(LATIN_ENDINGS, digest, 2 * at + 2))))
+        for at in range(6)))
     octets = F.concat_ws(".", *((F.conv(F.substring(digest, at, 2), 16, 10).cast("int") % 223 + 1)
                                 .cast("string") for at in (1, 3, 5, 7)))
+    groups = F.concat_ws(":", F.lit("2001:db8"), *(F.substring(digest, at, 4) for at in range(1, 25, 4)))
     email = F.concat(same_form(F.substring_index(value, "@", 1), digest), F.lit("@"),
                      F.substring(digest, 50, 8), F.lit(".example.net"))
     prefix = F.regexp_extract(value, PREFIX, 0)
@@ -141,10 +207,13 @@ def stand_in(attempt: Column, key: str) -> Column:
     longer = F.length(rest) + F.greatest(attempt - SAME_LENGTH_ATTEMPTS + 1, F.lit(0))
     number = same_form(F.rpad(rest, longer, "0"), digest)
     return (F.when(kind == "email", email).when(kind == "address", octets)
+            .when(kind == "address6", groups)
+            .when(kind == "account", with_check_number(F.concat(
+                F.substring(value, 1, 4), same_form(F.substring(value, 5, 64), digest))))
             .when(kind == "phone", F.concat(prefix, number))
             .when(kind == "card", with_check_digit(F.concat(prefix, number)))
-            .when(kind == "woman", first(FEMALE_LATIN, FEMALE_CYRILLIC))
-            .when(kind == "man", first(MALE_LATIN, MALE_CYRILLIC)).otherwise(family))
+            .when(kind == "woman", F.lower(first(FEMALE_LATIN, FEMALE_CYRILLIC)))
+            .when(kind == "man", F.lower(first(MALE_LATIN, MALE_CYRILLIC))).otherwise(F.lower(family)))
 
 
 def spelt_like(original: Column, new: Column) -> Column:
@@ -167,10 +236,20 @@ def spelt_like(original: Column, new: Column) -> Column:
                      F.lit("@"), F.substring_index(one, "@", -1))
     number = F.concat(F.array_join(F.transform(F.split(original, ""), digit), ""),
                       F.substr(digits, count(original) + 1))
+    words = F.split(original, " ")
+
+    def named(word: Column, at: Column) -> Column:
+        before = F.size(F.filter(F.slice(words, F.lit(1), at), lambda other: ~is_kept(other)))
+        capitalised = F.array_join(F.transform(F.split(new[before], "-"), F.initcap), "-")
+        return (F.when(is_kept(word), word).when(word.rlike(r"^\p{Lu}{2,}"), F.upper(new[before]))
+                .otherwise(capitalised))
+
+    account = F.when(original.contains(" "), F.regexp_replace(one, "(.{4})(?=.)", "$1 ")).otherwise(one)
     return (F.when(original.contains("@"), email)
-            .when(original.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), one)
+            .when(original.contains(":") | is_ipv4(original), one)
+            .when(is_account(original), account)
             .when(original.rlike("^[+(0-9]"), number)
-            .otherwise(F.concat_ws(" ", F.substring_index(original, " ", 1), new)))
+            .otherwise(F.array_join(F.transform(words, named), " ")))
 
 
 def draw_stand_ins(parts: DataFrame, key: str) -> DataFrame:
@@ -209,10 +288,7 @@ def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 def may_hold_some(text: Column) -> Column:
     """A cheap test that every text with an entity passes."""
-    found = text.contains("@") | text.rlike("[0-9]")
-    for title in MALE_TITLES + FEMALE_TITLES:
-        found = found | text.contains(title)
-    return found
+    return text.contains("@") | text.rlike("[0-9]") | text.rlike(NAME)
 
 
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:

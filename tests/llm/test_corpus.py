@@ -239,6 +239,29 @@ def test_national_phone_numbers(spark):
     assert "".join(filter(str.isdigit, new[0])) == "".join(filter(str.isdigit, new[1]))
 
 
+def test_names_accounts_and_addresses_in_many_forms(spark):
+    # Made-up personal data.
+    found = {"John Smith": "", "Dr. Anna Berg": "Dr. ", "MR. JOHN SMITH": "MR. ", "Herr von Braun": "Herr von ",
+             "Mr O'Brien": "Mr ", "Prof. Dr. Jonas Weber": "Prof. Dr. ", "Sarah van der Meer": "",
+             "DE89 3704 0044 0532 0130 00": "DE", "GB29NWBK60161331926819": "GB",
+             "2001:db8:85a3::8a2e:370:7334": "2001:db8:", "fe80:0:0:0:200:f8ff:fe21:67cf": "2001:db8:"}
+    left = ["The New York Times", "at 12:30:45", "std::vector", "a::b", "New Year", "ISO 9001 2015 AB",
+            "John said so", "00:1a:2b:3c:4d:5e", "AB12 is a code", "Chapter IV", "my dear Watson"]
+    documents = spark.createDataFrame([(n, f"saw {x}'s dog") for n, x in enumerate([*found, *left])],
+                                      "doc_id long, text string")
+    new = [r["text"] for r in surrogates.replace_personal_data(documents, "key").orderBy("doc_id").collect()]
+    assert new[len(found):] == [f"saw {x}'s dog" for x in left]
+    for (original, start), text in zip(found.items(), new):
+        assert text.startswith(f"saw {start}") and text.endswith("'s dog")
+        assert not (set(original.removeprefix(start).split()) - {"van", "der"}) & set(
+            text.removesuffix("'s dog").split())
+    name, shouted = (new[at].removeprefix("saw ").removesuffix("'s dog") for at in (0, 2))
+    assert shouted == f"MR. {name.upper()}"
+    for text in new[7:9]:
+        account = text.removeprefix("saw ").removesuffix("'s dog").replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+
+
 def test_surrogates(spark):
     # Made-up personal data.
     text = ("Mr. John Smith wrote to Frau Muster, Г-н Иван Петров and Mr. John Smith at "
