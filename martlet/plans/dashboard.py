@@ -11,14 +11,21 @@ from pyspark.sql import functions as F
 from martlet.operators.versions import current_orders, distinct_rows
 from martlet.plans.models import dim_products
 from martlet.plans.orders import CURRENT_ORDERS_CTE, is_late
+from martlet.session import checkpoint_root
 from martlet.sources.exports import read_export, read_exports
 
 CLOSED_STATUSES = ("delivered", "canceled")
 
 
 def _one_per_key(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
-    """``cols`` of one row per key, so that a join to it repeats no line."""
-    return df.groupBy(key).agg(F.min(F.struct(*cols)).alias("_row")).select(key, "_row.*")
+    """``cols`` of one row per key, so that a join to it repeats no line.
+
+    They are checkpointed: Spark can split a key with very many lines in a join only if
+    neither side was just grouped by it.
+    """
+    checkpoint_root(df.sparkSession)
+    return (df.groupBy(key).agg(F.min(F.struct(*cols)).alias("_row")).select(key, "_row.*")
+            .checkpoint())
 
 
 def _lines_with_buyers(exports: Mapping[str, DataFrame]) -> DataFrame:
