@@ -74,3 +74,16 @@ def test_large_exports_load_in_several_tasks(spark, tmp_path, small_blocks, monk
         report = load_raw(spark, manifest, raw, {"notes": SCHEMA}, lake_root=source)
         assert [tuple(r) for r in report.collect()] == [("NOTES", 300)]
         assert same(read_table(spark, f"{raw}/NOTES"), wanted)
+
+
+def test_types_of_a_large_file_are_inferred_in_several_tasks(spark, tmp_path, small_blocks,
+                                                              monkeypatch):
+    # Made-up rows for the test.
+    path = tmp_path / "a.csv"
+    path.write_text("text,number,price,day,none\n" + "".join(
+        f'"line {n}\nline, too",{n},{n}.5,2018-01-02 03:04:{n % 60:02d},\n' for n in range(400)))
+    wanted = read_csv(spark, str(path))
+    monkeypatch.setattr(landing, "SPLIT_ABOVE_BYTES", 1000)
+    found = read_csv(spark, str(path))
+    assert found.dtypes == wanted.dtypes and same(found, wanted)
+    assert wanted.rdd.getNumPartitions() == 1 and found.rdd.getNumPartitions() > 5
