@@ -164,6 +164,11 @@ def test_large_files_are_left_alone_and_too_large_ones_divided(spark, tmp_path,
     assert large < set(storage.current_record(spark, path).loads)
 
 
+def test_merged_files_are_little_larger_than_small_ones():
+    """The task that writes a merged file holds several times its size."""
+    assert storage.SMALL_FILE_BYTES < storage.MERGED_FILE_BYTES < 1.5 * storage.SMALL_FILE_BYTES
+
+
 def test_full_refresh_drops_gathered_rows(spark, tmp_path):
     path = str(tmp_path / "table")
     append_new(spark, facts(spark, 0, 5), path, "k", month_of="at")
