@@ -104,6 +104,16 @@ def test_every_allocation_keeps_similar_sets_together():
                         assert len(np.intersect1d(made.keys(one), made.keys(other))), size
 
 
+def test_keys_of_a_set_do_not_multiply_with_the_table():
+    """A text of 400 words sends as many keys among a million sets of its size as among a thousand."""
+    text = " ".join(f"w{n}" for n in range(400))
+    found = ngram_join.shingle_set(text, 5, ngram_join.WordHashes())
+    few, many = (len(ngram_join.Allocation(80, dict.fromkeys(range(99), population),
+                                           np.zeros(0, np.uint64)).keys(found))
+                 for population in (1_000, 1_000_000))
+    assert many <= few < len(found)
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(n, n + 1) for n in range(40)] + [(100, n) for n in range(101, 120)] + [(7, 7)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
