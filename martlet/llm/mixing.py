@@ -11,8 +11,9 @@ from __future__ import annotations
 import warnings
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, VarianceThresholdSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from martlet.llm.rows import read_table, stored
 #: Labelled documents that the classifier is trained on, at most.
 TRAINING_LIMIT = 10_000
 FEATURES = 1 << 15
+#: Weight of the sum of the coefficients' sizes in the classifier's loss.
+PENALTY = 0.0008
 #: Share of the tokens that each domain shall have after mixing.
 TARGETS = {"good": 0.91, "poor": 0.04, "toxic": 0.05}
 #: Tokens after mixing, as a multiple of those before.  A little above one,
@@ -48,11 +51,13 @@ def with_features(documents: DataFrame) -> DataFrame:
 
 
 def fit_domains(documents: DataFrame, domains: DataFrame, names: list[str],
-                limit: int = TRAINING_LIMIT) -> LogisticRegressionModel | None:
+                limit: int = TRAINING_LIMIT) -> PipelineModel | None:
     """Train on up to ``limit`` labelled documents; None without two domains.
 
     The penalty keeps only words that tell domains apart, of the many that occur
-    once or twice.
+    once or twice.  A word found in a smaller share of the examples than the penalty,
+    or absent from so few, can lower the loss by less than its coefficient costs.  Such
+    words are left out beforehand, which keeps the driver's vectors short.
     Labels are drawn by hash and broadcast, so texts stay where they are.
     """
     number = F.array_position(F.array(*map(F.lit, names)), F.col("domain")) - 1
@@ -63,8 +68,12 @@ def fit_domains(documents: DataFrame, domains: DataFrame, names: list[str],
                       .select("label", "features"), "domain-examples")
     if examples.select("label").distinct().count() < 2:
         return None
-    return LogisticRegression(maxIter=60, regParam=0.0008, elasticNetParam=1.0,
-                              family="multinomial", standardization=False).fit(examples)
+    telling = VarianceThresholdSelector(varianceThreshold=PENALTY * (1 - PENALTY),
+                                        outputCol="telling").fit(examples)
+    column = "telling" if telling.selectedFeatures else "features"
+    model = LogisticRegression(maxIter=60, regParam=PENALTY, elasticNetParam=1.0, featuresCol=column,
+                               family="multinomial", standardization=False)
+    return PipelineModel([telling, model.fit(telling.transform(examples))])
 
 
 def rate(gradients: list[list[float]]) -> Column:
@@ -143,7 +152,7 @@ def mixed_documents(documents: DataFrame, domains: DataFrame,
         # Domains that no example names get no column of their own from the model.
         chances = F.array(*(
             F.get(vector_to_array("probability"), F.lit(fitted.index(name)))
-            if name in fitted[:model.numClasses] else F.lit(0.0) for name in names))
+            if name in fitted[:model.stages[-1].numClasses] else F.lit(0.0) for name in names))
     members = stored(rows.select("doc_id", "text_id", "tokens", chances.alias("domains")), "domains")
     wanted = [targets[name] * (name in fitted) for name in names]
     steps = fit_rates(members, wanted, epochs)

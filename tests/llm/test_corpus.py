@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from martlet.llm import mixing, neighbours, ngram_join, surrogates
@@ -187,6 +188,21 @@ def test_mixture_meets_its_targets(spark):
     assert mixing.mixed_documents(documents.limit(0), domains.limit(0)).count() == 0
 
 
+def test_rare_words_are_left_out_without_changing_the_classifier(spark):
+    # Made-up texts for the test: two telling words, and one of its own in each text.
+    rows = [(n, f"{'calm' if n % 5 else 'angry'} {'day' if n % 3 else 'night'} own{n}",
+             "toxic" if n % 5 == 0 or n % 7 == 0 else "good") for n in range(3000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    model = mixing.fit_domains(documents.drop("domain"), documents.drop("text"), ["good", "toxic"])
+    assert model.stages[-1].numFeatures < 20
+    examples = mixing.with_features(documents).withColumn("label", F.expr("double(domain = 'toxic')"))
+    plain = LogisticRegression(maxIter=60, regParam=mixing.PENALTY, elasticNetParam=1.0,
+                               family="multinomial", standardization=False).fit(examples)
+    found, wanted = ([row["probability"][0] for row in fitted.transform(examples).orderBy("doc_id")
+                      .select("probability").collect()] for fitted in (model, plain))
+    assert np.allclose(found, wanted, atol=1e-4)
+
+
 def test_surrogates_follow_an_entity_through_its_spellings(spark):
     # Made-up personal data.
     texts = ["Herr Jonas Weber", "Herr Weber", "Herr Paul Weber", "Jo.Web@mail.example.com",
