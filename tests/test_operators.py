@@ -255,3 +255,15 @@ def test_all_checks_of_a_table_share_one_shuffle(spark):
     assert {(r["check"], r["columns"]): r.failures for r in report.collect()} == {
         ("unique", "a"): 4, ("unique", "b"): 2, ("not_null", "b"): 3, ("not_null", "a"): 0,
         ("unique_combination", "a,b"): 0}
+
+
+def test_stored_tables_are_compressed_well(spark, tmp_path):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    append_new(spark, spark.range(9).select(F.sha1(F.col("id").cast("string")).alias("k")),
+               str(tmp_path / "t"), "k")
+    files = glob.glob(f"{tmp_path}/t/part_load=*/*.parquet")
+    assert files and all(pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+                         for file in files)
