@@ -22,6 +22,9 @@ from martlet.llm.rows import read_table, stored
 
 #: Labelled documents that the classifier is trained on, at most.
 TRAINING_LIMIT = 10_000
+#: Partitions of these examples.  Every step of the training is a job of its own, and
+#: with so few partitions one of a single stage, which leaves little behind in the driver.
+TRAINING_PARTITIONS = 4
 FEATURES = 1 << 15
 #: Weight of the sum of the coefficients' sizes in the classifier's loss.
 PENALTY = 0.0008
@@ -65,7 +68,7 @@ def fit_domains(documents: DataFrame, domains: DataFrame, names: list[str],
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
              .select("doc_id", number.cast("double").alias("label")))
     examples = stored(with_features(documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
-                      .select("label", "features"), "domain-examples")
+                      .select("label", "features"), "domain-examples").coalesce(TRAINING_PARTITIONS)
     if examples.select("label").distinct().count() < 2:
         return None
     telling = VarianceThresholdSelector(varianceThreshold=PENALTY * (1 - PENALTY),

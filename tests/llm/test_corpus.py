@@ -122,6 +122,39 @@ def test_components_of_chains_and_stars(spark):
                                                                           for n in range(101, 120)}
 
 
+def test_components_of_random_graphs(spark):
+    rng = random.Random(5)
+    edges = [(rng.randrange(400), rng.randrange(400)) for _ in range(230)]
+    root = list(range(400))
+    for a, b in edges:
+        low, high = sorted((root[a], root[b]))
+        root = [low if at == high else at for at in root]
+    found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert sorted(map(tuple, found)) == [(n, at) for n, at in enumerate(root) if at != n]
+
+
+def test_components_take_few_tasks(spark):
+    """Spark's driver keeps a record of every task: a round has five shuffles, a test for the end one."""
+    edges = spark.createDataFrame([(n, n + 1) for n in range(10)], "a long, b long")
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    before = {name: spark.conf.get(name) for name in ("spark.sql.shuffle.partitions",
+                                                      "spark.sql.adaptive.coalescePartitions.enabled",
+                                                      "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        for name, value in zip(before, ("50", "false", "-1"), strict=True):
+            spark.conf.set(name, value)
+        context.setJobGroup("components", "components of a chain")
+        assert connected_components(edges).count() == 10
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    stages = {stage for job in tracker.getJobIdsForGroup("components")
+              for stage in tracker.getJobInfo(job).stageIds}
+    tasks = sum(found.numCompletedTasks for found in map(tracker.getStageInfo, stages) if found)
+    assert tasks < 1500
+
+
 def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(2000, 16)).round(3)
